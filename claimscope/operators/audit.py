@@ -284,3 +284,64 @@ def regional_rollup(claims: DataFrame, facilities: DataFrame, operators: DataFra
                   .alias("avg_licensed_capacity"))
             .orderBy(F.desc_nulls_last("total_children_claimed"), F.asc_nulls_last("region"),
                      F.asc_nulls_last("operator_type")))
+
+
+# Severity, topic, finding and recommendation of each line of the findings summary.
+FINDINGS = (
+    ("CONFIRMED", "persistent_breach",
+     "Operators over licensed capacity in at least three months",
+     "Recover the excess payments and schedule inspections"),
+    ("QUESTION", "short_breach",
+     "Operators over licensed capacity in one or two months",
+     "Ask the operators to explain before acting"),
+    ("BLOCKED", "no_capacity",
+     "Operators with no readable licensed capacity, so they cannot be audited",
+     "Obtain the licensed capacity from the licensing office"),
+    ("INTEGRITY", "orphan_facility",
+     "Facilities that point at an operator that does not exist",
+     "Correct the operator reference of these facilities"),
+    ("INTEGRITY", "duplicate_claim",
+     "Facility-months claimed more than once",
+     "Check for double billing before paying"),
+    ("INTEGRITY", "orphan_enrollment",
+     "Facility ids in enrollment that match no facility",
+     "Correct the facility reference in enrollment submissions"),
+    ("UNDER-CLAIMING", "under_claiming",
+     "Facilities with enrolled children that never submitted a claim",
+     "Contact the facilities about unclaimed subsidies"),
+)
+
+
+def findings_summary(claims: DataFrame, facilities: DataFrame, operators: DataFrame,
+                     enrollment: DataFrame, min_periods: int = 3) -> DataFrame:
+    """The seven-line audit summary, every count computed from the data.
+
+    Each line is a one-row aggregate; Spark runs all seven in one job and reuses
+    the shared scans and the breach computation.
+    """
+    from claimscope.operators import profiling
+
+    counts = breach_counts(breach_months(claim_usage(claims, facilities, operators)))
+    orphan_enr = profiling.orphan_enrollment(enrollment, facilities).where(
+        F.col("facility_id").isNotNull())
+    measures = {
+        "persistent_breach": counts.where(F.col("months_in_breach") >= min_periods)
+                                   .agg(F.count("*")),
+        "short_breach": counts.where(F.col("months_in_breach") < min_periods).agg(F.count("*")),
+        "no_capacity": profiling.unassessable(operators).agg(F.count("*")),
+        "orphan_facility": profiling.orphan_facilities(facilities, operators).agg(F.count("*")),
+        "duplicate_claim": claims.groupBy("facility_id", "claim_month").count()
+                                 .where(F.col("count") > 1).agg(F.count("*")),
+        "orphan_enrollment": orphan_enr.agg(F.count_distinct("facility_id")),
+        "under_claiming": under_claiming(facilities, enrollment, claims, operators)
+                          .agg(F.count("*")),
+    }
+    rows = None
+    for severity, topic, finding, advice in FINDINGS:
+        row = measures[topic].select(
+            F.lit(severity).alias("severity"), F.lit(topic).alias("topic"),
+            F.lit(finding).alias("finding"),
+            F.col(measures[topic].columns[0]).cast("bigint").alias("num_operators"),
+            F.lit(advice).alias("recommendation"))
+        rows = row if rows is None else rows.unionByName(row)
+    return rows.orderBy("severity", "topic")

@@ -105,7 +105,8 @@ class TableStore:
         data_dir = self._data_dir(name, meta["version"])
         if any(n.startswith(f"{LOAD_ID}=") for n in self._list(data_dir)):
             own = self.spark.read.parquet(data_dir).drop(LOAD_ID)
-            parts.append(own.select(*schema.fieldNames()))
+            parts.append(own.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                     for f in schema.fields]))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -127,11 +128,16 @@ class TableStore:
         self._commit(name, version, schema, [path])
         return version
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as a new version; readers switch only when it is complete."""
+    def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
+        """Write ``df`` as a new version; readers switch only when it is complete.
+
+        ``partition_by`` stores the rows in folders by those columns, so filters
+        on them prune whole folders when the table is read.
+        """
         version = (self.versions(name) or [0])[-1] + 1
         (df.withColumn(LOAD_ID, F.lit("full"))
-           .write.mode("overwrite").partitionBy(LOAD_ID).parquet(self._data_dir(name, version)))
+           .write.mode("overwrite").partitionBy(LOAD_ID, *partition_by)
+           .parquet(self._data_dir(name, version)))
         self._commit(name, version, df.schema, [])
         return version
 
