@@ -41,13 +41,14 @@ def open_store(spark: SparkSession, tables_dir: str, label: str,
 def load_files(store: TableStore, files: DataFrame, lines: DataFrame,
                load_time: dt.datetime | None = None, policy: str = "continue",
                forced: bool = False, max_errors: int = 3, max_error_pct: float = 5,
-               targets: tuple[str, ...] = LOAD_TARGETS) -> DataFrame:
+               targets: tuple[str, ...] = LOAD_TARGETS, batch_id: str | None = None) -> DataFrame:
     """Load the listed files into the store and return the loaded lines.
 
     ``policy`` is ``continue`` (skip bad lines), ``abort`` (load nothing if any
     line is bad and raise naming the first) or ``skip_file`` (drop a file whose
     rejects reach ``max_errors`` or exceed ``max_error_pct`` percent). A
-    ``forced`` load appends even files loaded before.
+    ``forced`` load appends even files loaded before. ``batch_id`` names the
+    ledger partition; retrying a batch with the same id rewrites its ledger rows.
     """
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     store.replace("staged_lines", loading.parse_lines(files, lines))
@@ -71,15 +72,18 @@ def load_files(store: TableStore, files: DataFrame, lines: DataFrame,
     keys = files.select("file_path", loading.file_load_key(salt).alias("load_key"))
     valid = loading.valid_lines(loadable)
     for target in targets:
-        rows = loading.to_raw_rows(valid, target, load_time).join(
-            keys.withColumnRenamed("file_path", "_source_file"), "_source_file")
+        raw = loading.to_raw_rows(valid, target, load_time)
+        rows = raw.join(keys.withColumnRenamed("file_path", "_source_file"), "_source_file") \
+            .select(*raw.columns, "load_key")
         store.append(target, rows, load_id_col="load_key")
-    rejects = loading.quarantine_rows(staged, load_time).join(
-        keys.withColumnRenamed("file_path", "source_file"), "source_file")
+    quarantined = loading.quarantine_rows(staged, load_time)
+    rejects = quarantined.join(keys.withColumnRenamed("file_path", "source_file"), "source_file") \
+        .select(*quarantined.columns, "load_key")
     store.append("quarantine", rejects, load_id_col="load_key")
 
-    batch = hashlib.sha256(f"{load_time.isoformat()}|{forced}|{policy}".encode()).hexdigest()
-    store.append("load_history", loading.ledger_rows(stats, load_time), load_id=batch[:16])
+    batch = batch_id or hashlib.sha256(
+        f"{load_time.isoformat()}|{forced}|{policy}".encode()).hexdigest()[:16]
+    store.append("load_history", loading.ledger_rows(stats, load_time), load_id=batch)
     return loading.valid_lines(loadable)
 
 
