@@ -113,8 +113,10 @@ def breach_summary(breaches: DataFrame) -> DataFrame:
                  F.max("children_claimed").alias("peak_claimed"),
                  F.max("excess_children").alias("peak_excess"),
                  F.round(F.avg("capacity_ratio"), 2).cast("double").alias("avg_capacity_ratio"),
-                 F.array_join(F.sort_array(F.collect_list("claim_month")), ", ")
-                  .alias("breach_months"))
+                 F.collect_list("claim_month").alias("_months"))
+            .withColumn("breach_months", F.when(F.size("_months") > 0, F.array_join(
+                F.sort_array("_months"), ", ")))
+            .drop("_months")
             .orderBy(F.desc("months_in_breach"), F.desc("peak_excess"), "operator_id"))
 
 
