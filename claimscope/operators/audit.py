@@ -48,6 +48,18 @@ def operator_attributes(operators: DataFrame) -> DataFrame:
     )
 
 
+def facility_month_claims(claims: DataFrame) -> DataFrame:
+    """Children and amounts per facility and month, aggregated before any join.
+
+    Map-side partial aggregation collapses a hot facility's claims to one row
+    per task and key, so the joins that follow move facility-months, not claims.
+    """
+    return claims.groupBy("facility_id", "claim_month").agg(
+        F.sum(read_whole_number("claimed_children")).alias("children"),
+        F.sum(read_money("claim_amount")).alias("amount"),
+        F.count("*").alias("claim_rows"))
+
+
 def claim_usage(claims: DataFrame, facilities: DataFrame, operators: DataFrame) -> DataFrame:
     """Children and amounts claimed per operator and month, beside operator attributes.
 
@@ -56,12 +68,7 @@ def claim_usage(claims: DataFrame, facilities: DataFrame, operators: DataFrame)
     """
     sites = facilities.select("facility_id", "operator_id").join(
         operator_attributes(operators), "operator_id")
-    keyed = claims.select(
-        "facility_id",
-        "claim_month",
-        read_whole_number("claimed_children").alias("children"),
-        read_money("claim_amount").alias("amount"),
-    ).join(sites, "facility_id")
+    keyed = facility_month_claims(claims).join(sites, "facility_id")
     attrs = ["operator_id", "operator_name", "operator_type", "region", "license_status",
              "licensed_capacity_raw", "licensed_capacity"]
     return keyed.groupBy(*attrs, "claim_month").agg(
@@ -268,22 +275,27 @@ def unclaimed_not_in(facilities: DataFrame, enrollment: DataFrame, claims: DataF
 def regional_rollup(claims: DataFrame, facilities: DataFrame, operators: DataFrame) -> DataFrame:
     """Claims by normalised region and operator type: operators, facilities, children, capacity.
 
-    The mean capacity is taken over claim rows, so busy operators weigh more.
+    The mean capacity is taken over claim rows, so busy operators weigh more:
+    claims are first counted per facility (partially, map-side), and each
+    facility's capacity is weighted by its claim rows.
     """
+    per_site = claims.groupBy("facility_id").agg(
+        F.sum(read_whole_number("claimed_children")).alias("children"),
+        F.count("*").alias("claim_rows"))
     sites = facilities.select("facility_id", "operator_id").join(
         operators.select("operator_id", normalize_region("region").alias("region"),
                          "operator_type",
                          read_whole_number("licensed_capacity").alias("capacity")),
         "operator_id")
-    joined = claims.select(
-        "facility_id", read_whole_number("claimed_children").alias("children")
-    ).join(sites, "facility_id")
+    joined = per_site.join(sites, "facility_id")
+    weighted = F.col("capacity").cast("decimal(20,0)") * F.col("claim_rows")
+    weight = F.when(F.col("capacity").isNotNull(), F.col("claim_rows"))
     return (joined.groupBy("region", "operator_type")
             .agg(F.count_distinct("operator_id").alias("operators"),
                  F.count_distinct("facility_id").alias("facilities"),
                  F.sum("children").alias("total_children_claimed"),
-                 F.round(F.avg(F.col("capacity").cast("decimal(20,0)")), 1).cast("double")
-                  .alias("avg_licensed_capacity"))
+                 F.round(F.try_divide(F.sum(weighted), F.sum(weight).cast("decimal(20,0)")), 1)
+                  .cast("double").alias("avg_licensed_capacity"))
             .orderBy(F.desc_nulls_last("total_children_claimed"), F.asc_nulls_last("region"),
                      F.asc_nulls_last("operator_type")))
 

@@ -135,9 +135,12 @@ class TableStore:
         on them prune whole folders when the table is read.
         """
         version = (self.versions(name) or [0])[-1] + 1
-        (df.withColumn(LOAD_ID, F.lit("full"))
-           .write.mode("overwrite").partitionBy(LOAD_ID, *partition_by)
-           .parquet(self._data_dir(name, version)))
+        rows = df.withColumn(LOAD_ID, F.lit("full"))
+        if partition_by:
+            # Adaptive rebalancing: about one file per folder, with skewed folders split.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.mode("overwrite").partitionBy(LOAD_ID, *partition_by).parquet(
+            self._data_dir(name, version))
         self._commit(name, version, df.schema, [])
         return version
 
