@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.plans.loading import load_files
+from claimscope.sources.landing import split_lines
 from claimscope.sources import LOAD_TARGETS, TableStore
 
 
@@ -37,7 +38,7 @@ def landing_line_stream(spark: SparkSession, landing_dir: str, file_name: Column
     if file_name is None:
         file_name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"[^/]+$", 0))
     return (files.select(file_name.alias("file_path"),
-                         F.posexplode(F.split("value", r"\r?\n", -1)).alias("pos", "line_text"))
+                         F.posexplode(split_lines(F.col("value"))).alias("pos", "line_text"))
             .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"),
                     "line_text"))
 
