@@ -60,11 +60,12 @@ def assign_keys(df: DataFrame, order: Sequence[str], key: str, start: Column | i
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"))
-    first_in_part = ranked.groupBy("_part").agg(F.min("_mid").alias("_first"))
-    numbered = (ranked.join(F.broadcast(offsets), "_part").join(F.broadcast(first_in_part), "_part")
-                .withColumn(key, (start + F.coalesce("_before", F.lit(0))
-                                  + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")))
-    return numbered.drop("_mid", "_part", "_before", "_first")
+    # The id is (partition index << 33) + position in the partition.
+    position = F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_BITS)
+    numbered = (ranked.join(F.broadcast(offsets), "_part")
+                .withColumn(key, (start + F.coalesce("_before", F.lit(0)) + position + 1)
+                            .cast("bigint")))
+    return numbered.drop("_mid", "_part", "_before")
 
 
 # -- month dimension ---------------------------------------------------------------------------

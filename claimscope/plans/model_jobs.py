@@ -1,9 +1,10 @@
 """Model jobs: build the star schema, keep licence history, and publish the reports.
 
-``build_model`` writes the dimensions and the fact into a table store and reads
-them back, so every report reads stored tables with fixed keys (and lineage is
-cut after each table). The fact is stored by ``date_key``, so month filters
-prune whole folders.
+``build_model`` writes the dimensions into a table store and reads them back,
+so every report reads dimensions with fixed keys (and lineage is cut after each
+table). The stored fact is partitioned by ``date_key``, so month filters prune
+whole folders; reports that read the fact once take it as a plan over the
+stored dimensions instead of writing it.
 """
 
 from __future__ import annotations
@@ -35,10 +36,14 @@ class Model:
 def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
                 facilities: DataFrame, changes: DataFrame | None,
                 store: TableStore | None = None,
-                facility_updates: DataFrame | None = None) -> Model:
-    """Write dim_date, dim_operator (with history), dim_facility and the fact; read them back."""
+                facility_updates: DataFrame | None = None, store_fact: bool = True) -> Model:
+    """Write the dimensions (and, by default, the fact) and read them back.
+
+    Dimensions are always stored, because their surrogate keys must stay fixed
+    for every reader. With ``store_fact=False`` the fact is left as a plan over
+    the stored dimensions, for reports that read it once.
+    """
     store = store or TableStore(spark, new_run_dir(spark, "model"))
-    store.replace("dim_date", dimensional.build_dim_date(claims))
     store.replace("dim_operator_initial", dimensional.build_dim_operator(operators))
     dim_operator = store.read("dim_operator_initial")
     if changes is not None:
@@ -49,16 +54,22 @@ def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
     if facility_updates is not None:
         store.replace("dim_facility", dimensional.upsert_dim_facility(
             store.read("dim_facility"), facility_updates))
-    fact = dimensional.build_fact(claims, store.read("dim_facility"), store.read("dim_date"),
+    dim_date = dimensional.build_dim_date(claims)
+    if store_fact:
+        store.replace("dim_date", dim_date)
+        dim_date = store.read("dim_date")
+    fact = dimensional.build_fact(claims, store.read("dim_facility"), dim_date,
                                   store.read("dim_operator"))
-    store.replace("fact_subsidy_claims", fact, partition_by=("date_key",))
-    return Model(store, store.read("dim_date"), store.read("dim_operator"),
-                 store.read("dim_facility"), store.read("fact_subsidy_claims"))
+    if store_fact:
+        store.replace("fact_subsidy_claims", fact, partition_by=("date_key",))
+        fact = store.read("fact_subsidy_claims")
+    return Model(store, dim_date, store.read("dim_operator"), store.read("dim_facility"), fact)
 
 
-def _model(spark: SparkSession, tables_dir: str) -> Model:
+def _model(spark: SparkSession, tables_dir: str, store_fact: bool = True) -> Model:
     t = Tables(spark, tables_dir)
-    return build_model(spark, t.subsidy_claims, t.operators, t.facilities, t.operator_changes)
+    return build_model(spark, t.subsidy_claims, t.operators, t.facilities, t.operator_changes,
+                       store_fact=store_fact)
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,17 +158,17 @@ def build_claims_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with each dimension key resolved."""
-    return dimensional.fact_key_coverage(_model(spark, tables_dir).fact)
+    return dimensional.fact_key_coverage(_model(spark, tables_dir, store_fact=False).fact)
 
 
 def flagged_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows sharing their facility-month with another claim."""
-    return dimensional.flagged_fact_rows(_model(spark, tables_dir).fact)
+    return dimensional.flagged_fact_rows(_model(spark, tables_dir, store_fact=False).fact)
 
 
 def limit_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operator and month: the capacity in force and the children claimed."""
-    m = _model(spark, tables_dir)
+    m = _model(spark, tables_dir, store_fact=False)
     return dimensional.limit_in_force(m.fact, m.dim_operator, m.dim_date)
 
 
@@ -168,14 +179,14 @@ def _publish(df: DataFrame, view: str) -> DataFrame:
 
 def capacity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persistent breaches against the limit in force; also published as view ``capacity_audit``."""
-    m = _model(spark, tables_dir)
+    m = _model(spark, tables_dir, store_fact=False)
     return _publish(dimensional.capacity_audit(m.fact, m.dim_operator, m.dim_date),
                     "capacity_audit")
 
 
 def funding_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved funding by cleaned region; also published as view ``funding_by_region``."""
-    m = _model(spark, tables_dir)
+    m = _model(spark, tables_dir, store_fact=False)
     return _publish(dimensional.funding_by_region(m.fact, m.dim_operator), "funding_by_region")
 
 
