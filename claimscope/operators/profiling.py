@@ -106,16 +106,25 @@ def column_completeness(tables: Mapping[str, DataFrame],
 def approx_column_profile(tables: Mapping[str, DataFrame],
                           skip: Sequence[str] = ("_loaded_at", "_source_file"),
                           rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Exact row counts and HyperLogLog++ distinct counts per source column."""
+    """Exact row counts and HyperLogLog++ distinct counts per source column.
+
+    Rows are unpivoted to (column, value) and each column gets one sketch; the
+    sketches are merged map-side, so the shuffle carries one sketch per column
+    and task. (One aggregate with a precise sketch per column would exceed the
+    size of generated code and fall back to slow interpreted execution.)
+    """
     frames = []
     for name, df in tables.items():
         cols = [c for c in df.columns if c not in skip]
-        part = _unpivot_counts(df, name, cols,
-                               {"approx_distinct": lambda c: F.approx_count_distinct(c, rsd)})
-        frames.append(part)
-    return _union_all(frames).select(
-        "table_name", "column_name", "total_rows",
-        F.col("approx_distinct").cast("double").alias("approx_distinct"))
+        cells = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in cols])))
+        frames.append(cells.groupBy("column_name").agg(
+            F.count("*").alias("total_rows"),
+            F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+            .select(F.lit(name).alias("table_name"), "column_name", "total_rows",
+                    "approx_distinct"))
+    return _union_all(frames)
 
 
 def unassessable(operators: DataFrame) -> DataFrame:

@@ -30,3 +30,19 @@ ORDERED = ["breach_summary", "persistent_breach_operators", "corroborate_inspect
 @pytest.mark.parametrize("name", ORDERED)
 def test_order_is_part_of_the_result(spark, sf_medium, name):
     assert compare(spark, name, sf_medium, ordered=True) == []
+
+
+def test_approximate_distinct_counts_are_within_five_percent(spark, sf_medium, odd):
+    from claimscope.plans import profiling_jobs
+    from reference import duckdb_rows
+
+    for tables_dir in (sf_medium, odd):
+        got = {(r["table_name"], r["column_name"]): r
+               for r in profiling_jobs.approx_column_profile(spark, tables_dir).collect()}
+        assert len(got) == 38
+        for (table, column), row in got.items():
+            _, exact = duckdb_rows(tables_dir, f"SELECT count(*), count(DISTINCT {column}) "
+                                               f"FROM {table}")
+            total, distinct = exact[0]
+            assert row["total_rows"] == total
+            assert abs(row["approx_distinct"] - distinct) <= 0.05 * distinct, (table, column)
