@@ -212,7 +212,7 @@ def pro_rata_excess(amount: Column, children: Column, capacity: Column) -> Colum
     sums of it are rounded to cents only at the end.
     """
     numerator = (amount * (children - capacity)).cast("decimal(24,2)")
-    return (numerator / children.cast("decimal(10,0)")).cast("decimal(38,13)")
+    return F.try_divide(numerator, children.cast("decimal(10,0)")).cast("decimal(38,13)")
 
 
 def excess_value(breaches: DataFrame, min_periods: int = 3) -> DataFrame:

@@ -209,7 +209,8 @@ def facility_updates(valid_lines: DataFrame) -> DataFrame:
     """Latest facility row per id from valid landing lines (greatest file, then line)."""
     cols = RAW_COLUMNS["facilities"]
     rows = valid_lines.where(F.col("target_table") == "facilities").select(
-        "file_path", "line_number", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)])
+        "file_path", "line_number",
+        *[F.try_element_at("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(cols)])
     w = Window.partitionBy("facility_id").orderBy(F.desc("file_path"), F.desc("line_number"))
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 

@@ -168,7 +168,8 @@ def to_raw_rows(valid: DataFrame, target: str,
     """Valid lines of one target as raw rows: fields by position plus lineage columns."""
     cols = RAW_COLUMNS[target]
     return (valid.where(F.col("target_table") == target)
-            .select(*[F.col("fields")[i].alias(c) for i, c in enumerate(cols)],
+            .select(*[F.try_element_at("fields", F.lit(i + 1)).alias(c)
+                      for i, c in enumerate(cols)],
                     load_time_literal(load_time).alias("_loaded_at"),
                     F.col("file_path").alias("_source_file")))
 
@@ -177,7 +178,8 @@ def positional_rows(valid: DataFrame, target: str) -> DataFrame:
     """Valid lines of one target with field n in column n, without lineage."""
     cols = RAW_COLUMNS[target]
     return (valid.where(F.col("target_table") == target)
-            .select(*[F.col("fields")[i].alias(c) for i, c in enumerate(cols)]))
+            .select(*[F.try_element_at("fields", F.lit(i + 1)).alias(c)
+                      for i, c in enumerate(cols)]))
 
 
 def quarantine_rows(parsed: DataFrame, load_time: dt.datetime | str | None = None) -> DataFrame:

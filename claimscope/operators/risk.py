@@ -29,7 +29,7 @@ def operator_features(claims: DataFrame, facilities: DataFrame, operators: DataF
     """One row per operator with claims and a readable capacity: usage-pattern features."""
     usage = audit.claim_usage(claims, facilities, operators).where(
         F.col("licensed_capacity") > 0)
-    ratio = F.col("children_claimed") / F.col("licensed_capacity")
+    ratio = F.try_divide(F.col("children_claimed"), F.col("licensed_capacity"))
     per_op = usage.groupBy("operator_id", "operator_name").agg(
         F.count("*").alias("months_claimed"),
         F.count_if(F.col("children_claimed") > F.col("licensed_capacity")).alias("months_in_breach"),
@@ -42,7 +42,7 @@ def operator_features(claims: DataFrame, facilities: DataFrame, operators: DataF
                .groupBy("operator_id").agg(F.count("*").alias("double_claims")))
     return (per_op.join(doubles, "operator_id", "left")
             .select("operator_id", "operator_name", "months_claimed", "months_in_breach",
-                    (F.col("months_in_breach") / F.col("months_claimed")).alias("breach_share"),
+                    F.try_divide("months_in_breach", "months_claimed").alias("breach_share"),
                     "mean_ratio", "max_ratio",
                     F.coalesce("ratio_stddev", F.lit(0.0)).alias("ratio_stddev"),
                     F.coalesce("double_claims", F.lit(0)).alias("double_claims"),
