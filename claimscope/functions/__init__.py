@@ -6,6 +6,7 @@ from claimscope.functions.parsing import (
     is_decimal_text,
     is_month_key,
     is_whole_number_text,
+    month_number,
     month_start,
     normalize_region,
     parse_mixed_date,
@@ -25,6 +26,7 @@ __all__ = [
     "is_decimal_text",
     "is_month_key",
     "is_whole_number_text",
+    "month_number",
     "month_start",
     "normalize_region",
     "null_tokens_to_null",

@@ -113,6 +113,12 @@ def month_start(c: Column | str) -> Column:
     return F.when(is_month_key(c), F.try_to_date(F.concat(c, F.lit("-01")), "yyyy-MM-dd"))
 
 
+def month_number(c: Column | str) -> Column:
+    """Months since year 0 of a ``YYYY-MM`` key, so consecutive months differ by 1."""
+    start = month_start(c)
+    return F.year(start) * 12 + F.month(start) - 1
+
+
 def normalize_region(c: Column | str) -> Column:
     """Trim outer U+0020 spaces and upper-case; typos and other spaces remain."""
     return F.upper(strip_spaces(c))

@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from claimscope.functions import normalize_region, read_money, read_whole_number, strip_spaces
+from claimscope.functions import (
+    month_number,
+    normalize_region,
+    read_money,
+    read_whole_number,
+    strip_spaces,
+)
 
 # One full-block character per operator in the breach histogram bar.
 HISTOGRAM_BAR = "█"
@@ -359,3 +365,54 @@ def findings_summary(claims: DataFrame, facilities: DataFrame, operators: DataFr
             F.lit(advice).alias("recommendation"))
         rows = row if rows is None else rows.unionByName(row)
     return rows.orderBy("severity", "topic")
+
+
+def breach_streaks(breaches: DataFrame) -> DataFrame:
+    """Longest run of consecutive breach months per operator, and how many runs it has.
+
+    Gaps and islands: within an operator, consecutive months keep
+    ``month index - rank`` constant, so each run is one group. Windows are
+    partitioned by operator and hold at most one row per month.
+    """
+    dated = (breaches.select("operator_id", "operator_name", "claim_month")
+             .withColumn("_idx", month_number(F.col("claim_month")))
+             .where(F.col("_idx").isNotNull()))
+    rank = F.row_number().over(Window.partitionBy("operator_id").orderBy("_idx"))
+    runs = (dated.withColumn("_run", F.col("_idx") - rank)
+            .groupBy("operator_id", "operator_name", "_run")
+            .agg(F.count("*").alias("length"), F.min("claim_month").alias("run_start"),
+                 F.max("claim_month").alias("run_end"), F.min("_idx").alias("_start_idx")))
+    # Longest run first; on a tie, the earliest run (largest negated start index).
+    longest = F.max_by(F.struct("run_start", "run_end"),
+                       F.struct(F.col("length"), -F.col("_start_idx")))
+    return (runs.groupBy("operator_id", "operator_name")
+            .agg(F.sum("length").alias("months_in_breach"),
+                 F.count("*").alias("breach_runs"),
+                 F.max("length").alias("longest_run"),
+                 longest.alias("_longest"))
+            .select("operator_id", "operator_name",
+                    F.col("months_in_breach").cast("bigint").alias("months_in_breach"),
+                    "breach_runs", "longest_run",
+                    F.col("_longest.run_start").alias("longest_run_start"),
+                    F.col("_longest.run_end").alias("longest_run_end"))
+            .orderBy(F.desc("longest_run"), F.desc("months_in_breach"), "operator_id"))
+
+
+def enrollment_vs_claims(claims: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """Facility-months claiming more children than their subsidised enrollment.
+
+    Both sides are reduced to one row per facility and month before the join,
+    so a facility with many rows reaches the join as one row per month.
+    """
+    claimed = (claims.groupBy("facility_id", "claim_month")
+               .agg(F.sum(read_whole_number("claimed_children")).alias("children_claimed"))
+               .withColumnRenamed("claim_month", "month"))
+    enrolled = (enrollment.groupBy("facility_id", "enrollment_month")
+                .agg(F.sum(read_whole_number("subsidized_count")).alias("subsidized_enrolled"))
+                .withColumnRenamed("enrollment_month", "month"))
+    return (claimed.join(enrolled, ["facility_id", "month"])
+            .where(F.col("children_claimed") > F.col("subsidized_enrolled"))
+            .select("facility_id", F.col("month").alias("claim_month"), "children_claimed",
+                    "subsidized_enrolled",
+                    (F.col("children_claimed") - F.col("subsidized_enrolled"))
+                    .alias("excess_children")))

@@ -74,7 +74,7 @@ def build_dim_date(claims: DataFrame, month: str = "claim_month") -> DataFrame:
     months = claims.select(F.col(month).alias("claim_month")).where(is_month_key("claim_month"))
     d = month_start("claim_month")
     return (months.distinct().select(
-        F.replace("claim_month", F.lit("-"), F.lit("")).cast("int").alias("date_key"),
+        F.replace("claim_month", F.lit("-"), F.lit("")).try_cast("int").alias("date_key"),
         "claim_month",
         F.year(d).alias("year"),
         F.month(d).alias("month_num"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimscope.functions import (
     clean_region,
     is_decimal_text,
+    month_number,
     normalize_region,
     parse_mixed_date,
     read_number,
@@ -258,3 +259,45 @@ def amount_quantiles(claims: DataFrame, quantiles: Sequence[float] = (0.5, 0.9,
     return q.select("claim_month", "n",
                     *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
+
+
+def late_claims(claims: DataFrame) -> DataFrame:
+    """Per claim month: claims, claims loaded late, the largest delay and the late share.
+
+    A claim is due in the month after its claim month; it is late by the number
+    of whole calendar months its load month falls after that. Claims with a
+    malformed month are left out.
+    """
+    due = month_number(F.col("claim_month")) + 1
+    loaded = F.year("_loaded_at") * 12 + F.month("_loaded_at") - 1
+    late_by = F.greatest(loaded - due, F.lit(0))
+    # greatest() skips NULLs, so malformed months are filtered out explicitly.
+    rows = (claims.where(due.isNotNull() & loaded.isNotNull())
+            .select("claim_month", late_by.alias("months_late")))
+    return (rows.groupBy("claim_month")
+            .agg(F.count("*").alias("claims"),
+                 F.count_if(F.col("months_late") > 0).alias("late_claims"),
+                 F.max("months_late").cast("bigint").alias("max_months_late"))
+            .withColumn("late_share", F.round(F.col("late_claims") / F.col("claims"), 4))
+            .orderBy("claim_month"))
+
+
+CLAIM_STATUSES = ("Approved", "Pending", "Rejected")
+
+
+def claim_status_mix(claims: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per operator: claims by status (exact text; anything else counts as other)."""
+    per_site = claims.groupBy("facility_id").agg(
+        F.count("*").alias("claims"),
+        *[F.count_if(F.col("claim_status") == s).alias(s.lower()) for s in CLAIM_STATUSES])
+    mix = (per_site.join(facilities.select("facility_id", "operator_id"), "facility_id")
+           .groupBy("operator_id")
+           .agg(F.sum("claims").alias("claims"),
+                *[F.sum(s.lower()).alias(s.lower()) for s in CLAIM_STATUSES]))
+    known = sum((F.col(s.lower()) for s in CLAIM_STATUSES), F.lit(0))
+    return (mix.withColumn("other", F.col("claims") - known)
+            .withColumn("rejected_share", F.round(F.col("rejected") / F.col("claims"), 4))
+            .select("operator_id", *[F.col(c).cast("bigint").alias(c) for c in
+                                     ("claims", "approved", "pending", "rejected", "other")],
+                    "rejected_share")
+            .orderBy(F.desc("rejected_share"), "operator_id"))

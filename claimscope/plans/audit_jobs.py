@@ -91,3 +91,14 @@ def regional_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims by region and operator type."""
     t = Tables(spark, tables_dir)
     return audit.regional_rollup(t.subsidy_claims, t.facilities, t.operators)
+
+
+def breach_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive breach months per operator."""
+    return audit.breach_streaks(_breaches(spark, tables_dir))
+
+
+def enrollment_vs_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility-months claiming more children than their subsidised enrollment."""
+    t = Tables(spark, tables_dir)
+    return audit.enrollment_vs_claims(t.subsidy_claims, t.enrollment)

@@ -101,3 +101,14 @@ def duplicate_claim_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.duplicate_rows(Tables(spark, tables_dir).subsidy_claims,
                                     ["facility_id", "claim_month"],
                                     ["facility_id", "claim_month", "claim_id"])
+
+
+def late_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims loaded after they were due, per claim month."""
+    return profiling.late_claims(Tables(spark, tables_dir).subsidy_claims)
+
+
+def claim_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims by status per operator, most rejections first."""
+    t = Tables(spark, tables_dir)
+    return profiling.claim_status_mix(t.subsidy_claims, t.facilities)
