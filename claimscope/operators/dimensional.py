@@ -31,6 +31,7 @@ from claimscope.functions import (
 )
 from claimscope.operators.audit import pro_rata_excess
 from claimscope.sources.tables import RAW_COLUMNS
+from claimscope.sources.workspace import ensure_checkpoint_dir
 
 # First day of the first version of every operator, and the open-ended end date.
 HISTORY_START = dt.date(2024, 1, 1)
@@ -50,11 +51,17 @@ def assign_keys(df: DataFrame, order: Sequence[str], key: str, start: Column | i
 
     Distributed: a range shuffle sorts the rows, each partition numbers its own
     rows, and a per-partition count (one row per partition) gives the offsets.
+    The numbered rows are checkpointed to the session's reliable checkpoint
+    folder, which also cuts the lineage.
     """
     start = F.lit(start) if isinstance(start, int) else start
+    ensure_checkpoint_dir(df.sparkSession)
+    # Materialise the numbered rows once: the counts and the rows below must see the
+    # same partitions, and two separate range shuffles could sample different bounds.
     ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _PARTITION_BITS)))
+              .withColumn("_part", F.shiftright("_mid", _PARTITION_BITS))
+              .checkpoint(eager=True))
     sizes = ranked.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_part",

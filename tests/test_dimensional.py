@@ -185,3 +185,17 @@ def test_capacity_audit_applies_the_threshold_per_capacity_value(spark, sf_mediu
     assert rows and all(r["months_in_breach"] >= 3 for r in rows)
     assert len({(r["operator_id"], r["capacity_in_force"]) for r in rows}) == len(rows)
     assert spark.table("capacity_audit").count() == len(rows)
+
+
+def test_keys_stay_positions_when_sampling_decides_the_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = (spark.range(0, 200_000, numPartitions=24)
+              .select(F.format_string("K%07d", (F.col("id") * 7919) % 200_000).alias("k"),
+                      F.sha2(F.col("id").cast("string"), 256).alias("payload")))
+        keyed = dimensional.assign_keys(df, ["k"], "key")
+        wrong = keyed.where(F.col("key") != F.col("k").substr(2, 7).cast("long") + 1)
+        assert keyed.count() == 200_000
+        assert wrong.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
