@@ -199,3 +199,59 @@ def test_keys_stay_positions_when_sampling_decides_the_ranges(spark):
         assert wrong.count() == 0
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def brute_force_replay(operators_path, changes_path):
+    """Monthly batches applied one after another with plain Python, keys included."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def whole(text):
+        if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", text.strip(" ")):
+            return None
+        return int(Decimal(text.strip(" ")).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+
+    ops = sorted(pq.read_table(operators_path).to_pylist(), key=lambda r: r["operator_id"])
+    versions = {r["operator_id"]: [[i + 1, START, OPEN, r["license_status"],
+                                    whole(r["licensed_capacity"])]] for i, r in enumerate(ops)}
+    next_key = len(ops) + 1
+    rows = [dict(c) for c in {tuple(sorted(c.items()))
+                              for c in pq.read_table(changes_path).to_pylist()}]
+    for month in sorted({c["recorded_at"].strftime("%Y-%m") for c in rows}):
+        best = {}
+        for c in rows:
+            if c["recorded_at"].strftime("%Y-%m") != month or c["operator_id"] not in versions:
+                continue
+            current = versions[c["operator_id"]][-1]
+            if c["effective_date"] <= START or c["effective_date"] <= current[1]:
+                continue
+            k = (c["operator_id"], c["effective_date"])
+            if k not in best or (c["recorded_at"], c["change_id"]) > (best[k]["recorded_at"],
+                                                                      best[k]["change_id"]):
+                best[k] = c
+        added = []
+        for (op, day), c in sorted(best.items()):
+            values = (c["license_status"], c["licensed_capacity"])
+            in_force = (versions[op][-1][3], versions[op][-1][4])
+            if values == in_force:
+                continue
+            versions[op][-1][2] = day - dt.timedelta(days=1)
+            versions[op].append([None, day, OPEN, values[0], values[1]])
+            added.append((op, day))
+        for op, day in sorted(added):
+            for v in versions[op]:
+                if v[1] == day and v[0] is None:
+                    v[0] = next_key
+                    next_key += 1
+    return {(v[0], op, v[1], v[2], v[3], v[4], v[2] == OPEN)
+            for op, vs in versions.items() for v in vs}
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd"])
+def test_replay_matches_brute_force(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = {(r["operator_key"], r["operator_id"], r["valid_from"], r["valid_to"],
+            r["license_status"], r["licensed_capacity"], r["is_current"])
+           for r in model_jobs.replay_change_batches(spark, tables_dir).collect()}
+    assert got == brute_force_replay(f"{tables_dir}/operators.parquet",
+                                     f"{tables_dir}/operator_changes.parquet")
