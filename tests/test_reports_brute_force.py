@@ -147,3 +147,28 @@ def test_limit_in_force_matches_brute_force(spark, sf_medium, claims):
     assert sorted(tuple(r) for r in got) == want
     assert [(r["operator_id"], r["claim_month"]) for r in got] == sorted(
         (r["operator_id"], r["claim_month"]) for r in got)
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd"])
+def test_amount_quantiles_within_their_rank_error(spark, request, which):
+    from claimscope.plans import profiling_jobs
+
+    tables_dir = request.getfixturevalue(which)
+    amounts = {}
+    for c in pq.read_table(f"{tables_dir}/subsidy_claims.parquet").to_pylist():
+        t = c["claim_amount"]
+        if c["claim_month"] is None or t is None:
+            continue
+        t = t.replace("$", "").replace(",", "").strip(" ")
+        if NUMBER.fullmatch(t):
+            amounts.setdefault(c["claim_month"], []).append(Decimal(t))
+    rows = profiling_jobs.approx_claim_amount_quantiles(spark, tables_dir).collect()
+    assert {r["claim_month"] for r in rows} == set(amounts)
+    for r in rows:
+        values = sorted(amounts[r["claim_month"]])
+        assert r["n"] == len(values)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            match = [a for a in values if float(a) == v]
+            assert match, (r["claim_month"], q, v)
+            share = sum(1 for a in values if a <= match[0]) / len(values)
+            assert q - 0.01 <= share <= q + 0.01 or share >= q >= (share - 1 / len(values))
