@@ -30,6 +30,7 @@ from claimscope.functions import (
     title_words,
 )
 from claimscope.operators.audit import pro_rata_excess
+from claimscope.operators.joins import skew_join
 from claimscope.sources.tables import RAW_COLUMNS
 from claimscope.sources.workspace import ensure_checkpoint_dir
 
@@ -256,11 +257,14 @@ def duplicate_grain_flag(claims: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 
 def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
-               dim_operator: DataFrame) -> DataFrame:
+               dim_operator: DataFrame, hot_share: float = 0.001,
+               hot_min_rows: int = 10_000) -> DataFrame:
     """One fact row per claim row: typed measures, duplicate flag and three dimension keys.
 
     Every key is resolved by a left join, so every claim survives. The operator
-    version is the one valid on the first day of the claim month.
+    version is the one valid on the first day of the claim month. Facilities and
+    operators holding more than ``hot_share`` of the claims (and over
+    ``hot_min_rows``) are split over several tasks in the joins.
     """
     typed = claims.select(
         "claim_id", "facility_id", "claim_month", "claim_status",
@@ -271,15 +275,24 @@ def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
     fac = dim_facility.select("facility_id", "facility_key",
                               F.col("operator_id").alias("_site_operator"))
     dates = dim_date.select("claim_month", "date_key")
-    versions = dim_operator.select(F.col("operator_id").alias("_v_operator"), "operator_key",
+    versions = dim_operator.select(F.col("operator_id").alias("_site_operator"), "operator_key",
                                    F.col("valid_from").alias("_v_from"),
                                    F.col("valid_to").alias("_v_to"))
-    with_site = flagged.join(fac, "facility_id", "left").join(dates, "claim_month", "left")
-    resolved = with_site.join(
-        versions,
-        (F.col("_site_operator") == F.col("_v_operator"))
-        & F.col("_month_start").between(F.col("_v_from"), F.col("_v_to")),
-        "left")
+    # Hot facilities and operators, found from claim counts per facility (a partial
+    # aggregation), so a facility or operator with a large share of the claims is
+    # split over several tasks in the two large joins.
+    per_site = claims.groupBy("facility_id").agg(F.count("*").alias("_rows"))
+    total = claims.agg(F.count("*")).scalar()
+    is_hot = (F.col("_rows") > total * hot_share) & (F.col("_rows") > hot_min_rows)
+    hot_sites = per_site.where(is_hot).select("facility_id")
+    hot_operators = (per_site.join(fac, "facility_id").groupBy("_site_operator")
+                     .agg(F.sum("_rows").alias("_rows"))
+                     .where(is_hot).select("_site_operator"))
+    with_site = skew_join(flagged, fac, ["facility_id"], "left", spread_by=["claim_id"],
+                          hot=hot_sites).join(dates, "claim_month", "left")
+    in_force = F.col("_month_start").between(F.col("_v_from"), F.col("_v_to"))
+    resolved = skew_join(with_site, versions, ["_site_operator"], "left",
+                         spread_by=["claim_id"], condition=in_force, hot=hot_operators)
     return resolved.select("claim_id", "operator_key", "facility_key", "date_key",
                            "claimed_children", "claim_amount", "claim_status",
                            "is_duplicate_grain")

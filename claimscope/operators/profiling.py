@@ -21,6 +21,7 @@ from claimscope.functions import (
     read_number,
     strip_spaces,
 )
+from claimscope.operators.joins import skew_join
 
 # Accuracy of the approximate distinct counts (relative standard deviation).
 APPROX_DISTINCT_RSD = 0.01
@@ -201,21 +202,26 @@ def unparseable_values(tables: Mapping[str, DataFrame],
     return _union_all(frames)
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose key matches no parent row; a NULL key is an orphan too."""
-    parent_keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
-    return child.join(parent_keys, key, "left_anti")
+def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None,
+            spread_by: Sequence[str] = ()) -> DataFrame:
+    """Child rows whose key matches no parent row; a NULL key is an orphan too.
+
+    A key holding a large share of the child rows is split over several tasks.
+    """
+    parent_keys = (parent.select(F.col(parent_key or key).alias(key))
+                   .where(F.col(key).isNotNull()).distinct())
+    return skew_join(child, parent_keys, [key], "left_anti", spread_by=spread_by)
 
 
 def orphan_facilities(facilities: DataFrame, operators: DataFrame) -> DataFrame:
     """Facilities that point at an operator that does not exist."""
-    return (orphans(facilities, operators, "operator_id")
+    return (orphans(facilities, operators, "operator_id", spread_by=["facility_id"])
             .select("facility_id", "operator_id", "facility_name").orderBy("facility_id"))
 
 
 def orphan_enrollment(enrollment: DataFrame, facilities: DataFrame) -> DataFrame:
     """Enrollment rows whose facility does not exist."""
-    return orphans(enrollment, facilities, "facility_id").select(
+    return orphans(enrollment, facilities, "facility_id", spread_by=["enrollment_id"]).select(
         "enrollment_id", "facility_id", "enrollment_month")
 
 

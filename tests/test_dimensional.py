@@ -255,3 +255,16 @@ def test_replay_matches_brute_force(spark, request, which):
            for r in model_jobs.replay_change_batches(spark, tables_dir).collect()}
     assert got == brute_force_replay(f"{tables_dir}/operators.parquet",
                                      f"{tables_dir}/operator_changes.parquet")
+
+
+def test_fact_is_the_same_when_hot_keys_are_split(spark, sf_medium):
+    t = Tables(spark, sf_medium)
+    m = model_jobs.build_model(spark, t.subsidy_claims, t.operators, t.facilities,
+                               t.operator_changes, store_fact=False)
+    plain = dimensional.build_fact(t.subsidy_claims, m.dim_facility, m.dim_date, m.dim_operator)
+    split = dimensional.build_fact(t.subsidy_claims, m.dim_facility, m.dim_date, m.dim_operator,
+                                   hot_share=0.01, hot_min_rows=100)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()),
+                                                                  key=str)
