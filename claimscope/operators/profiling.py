@@ -249,7 +249,8 @@ def duplicate_rows(df: DataFrame, grain: Sequence[str], order: Sequence[str]) ->
         keyed = keyed.where(F.col(g).isNotNull())
     repeated = (keyed.groupBy(*grain).agg(F.count("*").alias("n")).where(F.col("n") > 1)
                 .select(*grain))
-    return keyed.join(repeated, grain, "left_semi").select(*df.columns).orderBy(*order)
+    return (skew_join(keyed, repeated, grain, "left_semi", spread_by=df.columns)
+            .select(*df.columns).orderBy(*order))
 
 
 def amount_quantiles(claims: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
