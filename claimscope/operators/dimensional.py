@@ -30,7 +30,7 @@ from claimscope.functions import (
     title_words,
 )
 from claimscope.operators.audit import pro_rata_excess
-from claimscope.operators.joins import skew_join
+from claimscope.operators.joins import point_in_time_join, skew_join
 from claimscope.sources.tables import RAW_COLUMNS
 from claimscope.sources.workspace import ensure_checkpoint_dir
 
@@ -290,9 +290,8 @@ def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
                      .where(is_hot).select("_site_operator"))
     with_site = skew_join(flagged, fac, ["facility_id"], "left", spread_by=["claim_id"],
                           hot=hot_sites).join(dates, "claim_month", "left")
-    in_force = F.col("_month_start").between(F.col("_v_from"), F.col("_v_to"))
-    resolved = skew_join(with_site, versions, ["_site_operator"], "left",
-                         spread_by=["claim_id"], condition=in_force, hot=hot_operators)
+    resolved = point_in_time_join(with_site, versions, "_site_operator", "_month_start",
+                                  "_v_from", "_v_to", spread_by=["claim_id"], hot=hot_operators)
     return resolved.select("claim_id", "operator_key", "facility_key", "date_key",
                            "claimed_children", "claim_amount", "claim_status",
                            "is_duplicate_grain")

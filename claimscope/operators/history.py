@@ -19,6 +19,17 @@ def timestamp_literal(t: dt.datetime | str) -> Column:
     return F.lit(str(t)).cast("timestamp_ntz")
 
 
+def update_where(df: DataFrame, condition: Column, sets: Mapping[str, Column]) -> DataFrame:
+    """Set columns to new values on rows where ``condition`` is true; other rows keep theirs.
+
+    One projection over the table (no join); rows where the condition is unknown
+    are left unchanged, as an SQL ``UPDATE ... WHERE`` leaves them.
+    """
+    hit = F.coalesce(condition, F.lit(False))
+    return df.withColumns({name: F.when(hit, value).otherwise(F.col(name))
+                           for name, value in sets.items()})
+
+
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows that remain after deleting those where ``condition`` is true (unknown stays)."""
     return df.where(~F.coalesce(condition, F.lit(False)))

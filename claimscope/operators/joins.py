@@ -73,3 +73,19 @@ def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
         return joined.select(*big.columns)
     return joined.select(*[big_salted[c] for c in big.columns],
                          *[small_salted[c] for c in small.columns if c not in keys])
+
+
+def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
+                       valid_from: str = "valid_from", valid_to: str = "valid_to",
+                       how: str = "left", spread_by: Sequence[str] = (),
+                       hot: DataFrame | None = None) -> DataFrame:
+    """Join each fact row to the version of its key valid at ``at`` (inclusive interval).
+
+    An equi-join on the key with the interval as a residual condition: Spark
+    hashes on the key and checks the few versions per key, so no range join or
+    cartesian product is needed. Versions must not overlap, so a row matches at
+    most one. Hot keys are split as in ``skew_join``.
+    """
+    in_force = F.col(at).between(F.col(valid_from), F.col(valid_to))
+    return skew_join(facts, versions, [key], how, spread_by=spread_by, condition=in_force,
+                     hot=hot)

@@ -132,3 +132,12 @@ def test_recent_activity_window_and_preview(spark):
     got = usage.recent_activity(log).collect()
     assert [r["query_id"] for r in got] == [f"q{i:02d}" for i in range(24)]
     assert len(got[0]["query_preview"]) == 60 and got[0]["seconds"] == 1.5
+
+
+def test_update_where_changes_only_matching_rows(spark):
+    df = spark.createDataFrame([("OP1", "Active", 50), ("OP2", None, 40), ("OP3", "Active", 30)],
+                               "operator_id string, status string, capacity int")
+    out = history.update_where(df, F.col("status") == "Active",
+                               {"capacity": F.col("capacity") - 10, "status": F.lit("Closed")})
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("OP1", "Closed", 40), ("OP2", None, 40), ("OP3", "Closed", 20)], key=str)

@@ -47,3 +47,21 @@ def test_semi_and_anti_joins_with_a_hot_key(spark):
         got = sorted(r["row_id"] for r in skew_join(big, small, ["k"], how, max_share=0.01,
                                                     min_rows=100, spread_by=["row_id"]).collect())
         assert got == want
+
+
+def test_point_in_time_join_takes_the_version_in_force(spark):
+    import datetime as dt
+
+    from claimscope.operators.joins import point_in_time_join
+
+    facts = spark.createDataFrame(
+        [(1, "A", dt.date(2024, 5, 1)), (2, "A", dt.date(2024, 7, 1)), (3, "A", dt.date(2023, 1, 1)),
+         (4, "B", dt.date(2024, 7, 1)), (5, None, dt.date(2024, 7, 1))],
+        "id int, k string, at date")
+    versions = spark.createDataFrame(
+        [("A", 1, dt.date(2024, 1, 1), dt.date(2024, 6, 14)),
+         ("A", 2, dt.date(2024, 6, 15), dt.date(9999, 12, 31))],
+        "k string, version int, valid_from date, valid_to date")
+    got = sorted((r["id"], r["version"]) for r in
+                 point_in_time_join(facts, versions, "k", "at").collect())
+    assert got == [(1, 1), (2, 2), (3, None), (4, None), (5, None)]
