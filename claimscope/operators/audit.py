@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from claimscope.functions import (
     month_number,
     normalize_region,
+    parse_mixed_date,
     read_money,
     read_whole_number,
     strip_spaces,
@@ -416,3 +417,22 @@ def enrollment_vs_claims(claims: DataFrame, enrollment: DataFrame) -> DataFrame:
                     "subsidized_enrolled",
                     (F.col("children_claimed") - F.col("subsidized_enrolled"))
                     .alias("excess_children")))
+
+
+def open_follow_ups(inspections: DataFrame) -> DataFrame:
+    """Inspections that required a follow-up with no later inspection of the same operator.
+
+    The follow-up flag is ``Y`` in any case with outer spaces ignored. Dates are
+    read in any known layout; inspections with an unreadable date are left out.
+    The latest date per operator comes from an aggregation joined back, so an
+    operator with many inspections is never held in one window.
+    """
+    dated = inspections.withColumn("_date", parse_mixed_date("inspection_date")).where(
+        F.col("_date").isNotNull())
+    latest = dated.groupBy("operator_id").agg(F.max("_date").alias("_latest"))
+    flagged = dated.where(F.upper(strip_spaces("follow_up_required")) == "Y")
+    return (flagged.join(latest, "operator_id")
+            .where(F.col("_date") == F.col("_latest"))
+            .select("operator_id", "inspection_id", "inspection_date", "result",
+                    "finding_summary")
+            .orderBy("inspection_date", "inspection_id"))

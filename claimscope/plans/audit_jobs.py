@@ -102,3 +102,8 @@ def enrollment_vs_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility-months claiming more children than their subsidised enrollment."""
     t = Tables(spark, tables_dir)
     return audit.enrollment_vs_claims(t.subsidy_claims, t.enrollment)
+
+
+def inspection_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspections needing a follow-up that no later inspection of the operator has done."""
+    return audit.open_follow_ups(Tables(spark, tables_dir).inspections)
