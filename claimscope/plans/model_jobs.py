@@ -19,8 +19,6 @@ from claimscope.operators import audit, dimensional, loading
 from claimscope.plans.loading import landing, load_files, open_store
 from claimscope.sources import TableStore, Tables, new_run_dir
 
-MODEL_TABLES = ("dim_date", "dim_operator", "dim_facility", "fact_subsidy_claims")
-
 
 @dataclass
 class Model:
