@@ -77,12 +77,14 @@ def resolved_claims(tables_dir):
     return out
 
 
-@pytest.fixture(scope="module")
-def claims(sf_medium):
-    return resolved_claims(sf_medium)
+@pytest.fixture(scope="module", params=["sf_medium", "odd"])
+def case(request):
+    tables_dir = request.getfixturevalue(request.param)
+    return tables_dir, resolved_claims(tables_dir)
 
 
-def test_capacity_audit_matches_brute_force(spark, sf_medium, claims):
+def test_capacity_audit_matches_brute_force(spark, case):
+    tables_dir, claims = case
     monthly = {}
     for c in claims:
         if c["capacity"] is None:
@@ -107,11 +109,12 @@ def test_capacity_audit_matches_brute_force(spark, sf_medium, claims):
             g[3] = share if g[3] is None else g[3] + share
     want = sorted((op, name, region, cap, n, peak, excess, cents(v) if v is not None else None)
                   for (op, name, region, cap), (n, peak, excess, v) in groups.items() if n >= 3)
-    got = sorted(tuple(r) for r in model_jobs.capacity_audit(spark, sf_medium).collect())
+    got = sorted(tuple(r) for r in model_jobs.capacity_audit(spark, tables_dir).collect())
     assert got == want
 
 
-def test_funding_by_region_matches_brute_force(spark, sf_medium, claims):
+def test_funding_by_region_matches_brute_force(spark, case):
+    tables_dir, claims = case
     regions = {}
     for c in claims:
         if c["status"] != "Approved":
@@ -129,12 +132,13 @@ def test_funding_by_region_matches_brute_force(spark, sf_medium, claims):
                      if amount is not None and children else None)
         total = amount.quantize(Decimal("0.01")) if amount is not None else None
         want.append((region, len(ops), len(sites), children, total, per_child))
-    got = [tuple(r) for r in model_jobs.funding_by_region(spark, sf_medium).collect()]
+    got = [tuple(r) for r in model_jobs.funding_by_region(spark, tables_dir).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert [r[4] for r in got] == sorted([r[4] for r in got], reverse=True)
 
 
-def test_limit_in_force_matches_brute_force(spark, sf_medium, claims):
+def test_limit_in_force_matches_brute_force(spark, case):
+    tables_dir, claims = case
     per_month = {}
     for c in claims:
         key = (c["claim_month"], c["operator_id"])
@@ -143,7 +147,7 @@ def test_limit_in_force_matches_brute_force(spark, sf_medium, claims):
             children = (children or 0) + c["children"]
         per_month[key] = (cap, children)
     want = sorted((m, op, cap, children) for (m, op), (cap, children) in per_month.items())
-    got = model_jobs.limit_in_force(spark, sf_medium).collect()
+    got = model_jobs.limit_in_force(spark, tables_dir).collect()
     assert sorted(tuple(r) for r in got) == want
     assert [(r["operator_id"], r["claim_month"]) for r in got] == sorted(
         (r["operator_id"], r["claim_month"]) for r in got)
