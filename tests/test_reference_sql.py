@@ -24,7 +24,8 @@ ORDERED = ["breach_summary", "persistent_breach_operators", "corroborate_inspect
            "excess_claim_value", "regional_rollup", "raw_row_counts", "region_spellings",
            "region_normalized_counts", "unassessable_operators", "orphan_facilities",
            "duplicate_claim_rows", "list_landing_files", "recent_query_activity",
-           "warehouse_usage_cost", "breach_histogram"]
+           "warehouse_usage_cost", "breach_histogram", "breach_streaks", "late_claims",
+           "claim_status_mix", "inspection_follow_up", "audit_findings_summary"]
 
 
 @pytest.mark.parametrize("name", ORDERED)
