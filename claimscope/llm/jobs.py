@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import archives, byte_bpe, decontamination, quality_rules, sharding, token_files
+from claimscope.llm import archives, byte_bpe, decontamination, near_duplicates, quality_rules, sharding, token_files
 from claimscope.sources.tables import read_table
 from claimscope.sources.workspace import new_run_dir
 
@@ -82,3 +82,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives.write_warc(archives.mark_revisits(records), path)
     return archives.read_warc(spark, path, with_payload=False).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near duplicates of every document; the document with the smallest id of each is kept."""
+    found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
