@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import archives, byte_bpe, decontamination, near_duplicates, quality_rules, sharding, token_files
+from claimscope.llm import archives, byte_bpe, decontamination, near_duplicates, quality_rules, repeats, sharding, token_files
 from claimscope.sources.tables import read_table
 from claimscope.sources.workspace import new_run_dir
 
@@ -88,3 +88,12 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near duplicates of every document; the document with the smallest id of each is kept."""
     found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when text of 200 bytes or more that stands elsewhere is removed."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("repeats", F.lit(0), lambda total, x: x - total)  # ends less firsts, as the signs alternate
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        n_removed.cast("long").alias("n_removed"), (F.size("repeats") / 2).cast("long").alias("n_spans"),
+                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
