@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import archives, byte_bpe, decontamination, near_duplicates, quality_rules, repeats, sharding, token_files
+from claimscope.llm import archives, byte_bpe, decontamination, main_text, near_duplicates, quality_rules, repeats, sharding, token_files
 from claimscope.sources.tables import read_table
 from claimscope.sources.workspace import new_run_dir
 
@@ -97,3 +97,10 @@ def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         n_removed.cast("long").alias("n_removed"), (F.size("repeats") / 2).cast("long").alias("n_spans"),
                         F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    model = main_text.train(main_text.sample_pages(pages))
+    return main_text.extract(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
