@@ -22,6 +22,7 @@ text are treated alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -185,7 +186,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 PIECE = ("at", "n", "place", "copies", "bucket", "part", "parts", "text")
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
     """Work out what each document loses and what is left of it."""
     for block, flat, starts in text_blocks(batches):
         runs, spans, kept = block.column(block.schema.get_field_index("runs")).to_pylist(), [], []
@@ -206,16 +207,18 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(cover, np.flatnonzero(edges == -1) + WINDOW - 1, -1)
             lost = np.cumsum(cover[:-1]) > 0
             spans.append(np.flatnonzero(np.diff(np.concatenate([[False], lost, [False]]).astype(np.int8))).tolist())
-            kept.append(raw[~lost].tobytes())
+            left = raw[~lost].tobytes()
+            kept.append(left.decode(errors="ignore").encode() if characters else left)
         columns = [c for name, c in zip(block.schema.names, block.columns) if name not in ("key", "runs")]
         names = [name for name in block.schema.names if name not in ("key", "runs")]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, pa.list_(pa.int32())), pa.array(kept, pa.binary())],
                                          names=[*names, "repeats", "kept_bytes"])
 
 
-def remove_repeats(docs: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame:
+def remove_repeats(docs: DataFrame, characters: bool = False, max_pieces: int = MAX_PIECES) -> DataFrame:
     """Add ``repeats``, first and end of each removed run of bytes in turn, and ``kept_bytes``, the rest.
 
+    With ``characters``, a character that a cut leaves in part is left out of ``kept_bytes``.
     ``docs`` needs ``doc_id`` and ``text``. Existing columns key, runs, repeats and kept_bytes are dropped.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -252,4 +255,4 @@ def remove_repeats(docs: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame:
             .groupBy("key").agg(F.collect_list("run").alias("runs")))
     schema = T.StructType([*docs.schema.fields, T.StructField("repeats", T.ArrayType(T.IntegerType())),
                            T.StructField("kept_bytes", T.BinaryType())])
-    return map_batches(keyed.join(runs, "key", "left"), _remove, schema)
+    return map_batches(keyed.join(runs, "key", "left"), partial(_remove, characters=characters), schema)
