@@ -168,8 +168,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
               .orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(rows))
     found = with_measures(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     features = _features()
-    picked = found.where(~F.col("base_failed")).select("doc_id", "bad", *[features[f].alias(f) for f in FEATURES])
-    return [r.asDict() for r in sorted(picked.collect(), key=lambda r: (crc32(str(r["doc_id"]).encode()), r["n_words"]))]
+    picked = found.select("doc_id", "bad", "base_failed", *[features[f].alias(f) for f in FEATURES])
+    # Filtering here, not in Spark, keeps the measures above the join: only the sample is measured.
+    passed = [r for r in picked.collect() if not r["base_failed"]]
+    return [r.asDict() for r in sorted(passed, key=lambda r: (crc32(str(r["doc_id"]).encode()), r["n_words"]))]
 
 
 def apply_rules(measured: DataFrame, rules: list[Rule]) -> DataFrame:
