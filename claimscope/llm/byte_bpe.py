@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -77,7 +78,7 @@ class ByteBpe:
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT):
         self.tokens, self.pattern = tokens, pattern
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def __reduce__(self):
         return type(self), (self.tokens, self.pattern)
@@ -90,23 +91,34 @@ class ByteBpe:
     def _split(self) -> regex.Pattern:
         return regex.compile(self.pattern)
 
-    def encode(self, text: str | None) -> list[int]:
+    @cached_property
+    def _bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens in a row, and where each token starts, with the end."""
+        return (np.frombuffer(b"".join(self.tokens), np.uint8),
+                np.concatenate([[0], np.cumsum([len(token) for token in self.tokens])]))
+
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the whole text."""
         parts = self._split.findall(text or "")
         encoded = list(map(self._known.get, parts))
         if None in encoded:
             if len(self._known) > CACHED_PARTS:
                 self._known.clear()
-            new = list({part for part, ids in zip(parts, encoded) if ids is None})
+            missing = [i for i, ids in enumerate(encoded) if ids is None]
+            new = list({parts[i] for i in missing})
             letters = [part.encode().decode("latin-1").translate(_LETTERS) for part in new]
-            found = dict(zip(new, self._model.encode(letters, num_threads=1)))
-            encoded = [found[part] if ids is None else ids for part, ids in zip(parts, encoded)]
+            found = {part: array("i", ids).tobytes() for part, ids in zip(new, self._model.encode(letters, num_threads=1))}
+            for i in missing:
+                encoded[i] = found[parts[i]]
             self._known.update((part, ids) for part, ids in found.items() if len(part) <= LONGEST_CACHED)
-        return list(chain.from_iterable(encoded))
+        return np.frombuffer(b"".join(encoded), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        flat, starts = self._bytes
+        begin, size = starts[ids], starts[ids + 1] - starts[ids]
+        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return flat[at].tobytes()
 
 
 def encode_texts(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT) -> DataFrame:
@@ -123,7 +135,8 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT) ->
         for block, _, _ in text_blocks(batches):
             texts = block.column(block.schema.get_field_index("text")).to_pylist()
             ids = [coder.value.encode(text) for text in texts]
-            columns = [*block.columns, pa.array(ids, pa.list_(pa.int32())),
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            columns = [*block.columns, pa.ListArray.from_arrays(ends, np.concatenate(ids)),
                        pa.array([coder.value.decode(i) for i in ids], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*block.schema.names, "ids", "decoded"])
 
