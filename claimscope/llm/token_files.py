@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +32,18 @@ from tokenizers import Tokenizer
 from claimscope.llm.blocks import text_blocks
 from claimscope.llm.tasks import map_batches
 
-BLOCK_IDS = 4_000_000
-CACHED_WORDS = 500_000
+BLOCK_IDS = 2_000_000
+CACHED_WORDS = 700_000
 LONGEST_CACHED = 64
+SIGNS = b".,;:!?"
+LATIN_END = "\u0250"  # letters before it have one form only, so normalising leaves them alone
 
 _HEAD = struct.Struct("<4sIQIQ")
 _MAGIC = b"RVB1"
 _NO_ID = -2**63  # stands for a null document id
+# Byte-level BPE writes a byte as a letter: itself if it prints, else the next free one from 256 on.
+_PRINTS = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTS)}
 # Byte lengths of the four ranks that a control byte describes.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -99,25 +105,41 @@ class WordTokenizer:
     def __reduce__(self):
         return type(self), (self.definition,)
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
+    def _encode(self, word: bytes) -> bytes:
         if self._tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the machine already
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+            self._model = self._tokenizer.model
+        text = word.decode()
+        if text.isalpha() and max(text) < LATIN_END and text == text.lower():
+            # Nothing to normalise or split: the merges alone decide.
+            ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_LETTERS))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _look_up(self, word: bytes) -> bytes:
+        if (ids := self._known.get(word)) is None:
+            ids = self._encode(word)
+            if len(word) <= LONGEST_CACHED:
+                self._known[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()  # at ASCII white space, which no token spans
-        encoded = list(map(self._known.get, words))
+        known = self._known
+        words = text.lower().split()  # ASCII only: case is no matter, and no token spans white space
+        encoded = list(map(known.get, words))
         if None in encoded:
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-            new = list({w for w, ids in zip(words, encoded) if ids is None})
-            found = dict(zip(new, self._encode(new)))
-            encoded = [found[w] if ids is None else ids for w, ids in zip(words, encoded)]
-            self._known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_CACHED)
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            for i in [i for i, ids in enumerate(encoded) if ids is None]:
+                word = words[i]
+                if word[-1] in SIGNS and word[-2:-1].isalnum():  # a sign that ends a word is a token of its own
+                    encoded[i] = self._look_up(word[:-1]) + self._look_up(word[-1:])
+                else:
+                    encoded[i] = self._look_up(word)
         return b"".join(encoded)
 
 
