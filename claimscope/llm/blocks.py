@@ -1,7 +1,7 @@
 """Arrow text columns as flat byte arrays, and fingerprints of spans inside them.
 
-Python stages get Arrow record batches of any size. ``text_blocks`` cuts them into blocks of a
-few megabytes of text, so that the arrays derived from a block (about 50 bytes per text byte)
+Python stages get Arrow record batches of any size. ``text_blocks`` cuts them into blocks of
+half a megabyte of text, so that the arrays derived from a block (about 50 bytes per text byte)
 stay small however Spark sized its batches. A single very long text is a block of its own.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
