@@ -224,14 +224,16 @@ def remove_repeats(docs: DataFrame, characters: bool = False, max_pieces: int =
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("key", "runs", "repeats", "kept_bytes")
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "*")
+    # Aggregates that join their own input are stored first: Spark can then split the tasks of an anchor that
+    # stands in very many documents.
     found = map_batches(keyed.select("key", "text"), _anchors,
                         "key long, at int, n short, place short, gram long, piece long")
-    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
+    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram").checkpoint()
     repeated = found.join(again, "gram").checkpoint()
     kinds = repeated.groupBy("gram", "piece").agg(F.count(F.lit(1)).alias("copies"),
                                                   F.min(F.struct("key", "at", "n", "place")).alias("one"))
     mixed = (kinds.groupBy("gram").agg(F.min("copies").alias("least"), F.count(F.lit(1)).alias("kinds"))
-             .where("least = 1").drop("least"))  # some piece occurs once, so there are several
+             .where("least = 1").drop("least").checkpoint())  # some piece occurs once, so there are several
     pieces = kinds.join(mixed, "gram").select("gram", "one.*", "copies", "kinds").checkpoint()
     groups = max(1, pieces.count() // GROUP_PIECES)
     parts = F.ceil(F.col("kinds") / max_pieces).cast("int")
