@@ -21,8 +21,10 @@ from claimscope.functions.parsing import NULL_TOKENS
 # Each match is a comma followed by one field: either a complete quoted field
 # that ends at a comma or the end of the line, or any run of non-commas. The
 # line is prefixed with a comma so every field, even an empty one, starts a match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# The repeats never give back what they took, so a field of any length needs no
+# stack to match.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def _unquote(x: Column) -> Column:

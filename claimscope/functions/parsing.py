@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 # Field values that mean "no value" in landed files.
 NULL_TOKENS = ("", "NULL", "null", "N/A", "\\N")
 
+# Patterns end in \z, not $, which would also match before a final line break.
 # Optional sign, digits, optional fraction; outer U+0020 spaces are stripped first.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # A whole number may carry a fraction made of zeros only ("12.0").
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # Month keys are YYYY-MM with a real month.
-MONTH_KEY_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_KEY_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # Date layouts found in the raw files, each with the shape that selects it.
 DATE_LAYOUTS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
-    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "dd-MM-yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"),
+    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z", "dd-MM-yyyy"),
 )
 
 # Known misspellings of region names, after trimming and upper-casing.

@@ -215,11 +215,20 @@ def corroboration_grades(suspects: DataFrame, inspections: DataFrame) -> DataFra
 def pro_rata_excess(amount: Column, children: Column, capacity: Column) -> Column:
     """Share of a month's amount that pays for children above capacity, kept exact.
 
-    ``amount * (children - capacity) / children`` in decimals with 13 places;
-    sums of it are rounded to cents only at the end.
+    ``amount * (children - capacity) / children`` in decimals with 18 places;
+    ``to_cents`` rounds sums of it.
     """
-    numerator = (amount * (children - capacity)).cast("decimal(24,2)")
-    return F.try_divide(numerator, children.cast("decimal(10,0)")).cast("decimal(38,13)")
+    numerator = (amount * (children - capacity)).cast("decimal(27,8)")
+    return F.try_divide(numerator, children.cast("decimal(10,0)")).cast("decimal(38,18)")
+
+
+def to_cents(total: Column) -> Column:
+    """Round a sum of quotients half up to cents.
+
+    Rounding to 12 places first restores sums that are exact, such as three
+    thirds of 3.015, from the digits lost in each division.
+    """
+    return F.round(F.round(total, 12), 2).cast("decimal(38,2)")
 
 
 def excess_value(breaches: DataFrame, min_periods: int = 3) -> DataFrame:
@@ -231,7 +240,7 @@ def excess_value(breaches: DataFrame, min_periods: int = 3) -> DataFrame:
                            F.col("licensed_capacity").alias("capacity"))
             .agg(F.count("*").alias("months_in_breach"),
                  F.sum("excess_children").alias("total_excess_children"),
-                 F.round(F.sum("value"), 2).cast("decimal(38,2)").alias("est_excess_claim_value"))
+                 to_cents(F.sum("value")).alias("est_excess_claim_value"))
             .where(F.col("months_in_breach") >= min_periods)
             .orderBy(F.desc_nulls_last("est_excess_claim_value"), "operator_id"))
 
@@ -258,11 +267,12 @@ def under_claiming(facilities: DataFrame, enrollment: DataFrame, claims: DataFra
                    operators: DataFrame) -> DataFrame:
     """Facilities with enrollment and no claim at all (claims with NULL facility are ignored).
 
-    Enrollment is reduced to one row per facility before the anti join, so the
-    join moves facility ids, not enrollment rows.
+    Facilities are held against the distinct facility ids of the claims first;
+    enrollment is read for those left over only.
     """
-    claimed = claims.select("facility_id").where(F.col("facility_id").isNotNull())
-    unclaimed = _enrollment_by_facility(enrollment).join(claimed, "facility_id", "left_anti")
+    claimed = claims.select("facility_id").where(F.col("facility_id").isNotNull()).distinct()
+    left = facilities.select("facility_id").distinct().join(claimed, "facility_id", "left_anti")
+    unclaimed = _enrollment_by_facility(enrollment.join(left, "facility_id", "left_semi"))
     return _facility_report(facilities, unclaimed, operators)
 
 

@@ -29,7 +29,7 @@ from claimscope.functions import (
     strip_spaces,
     title_words,
 )
-from claimscope.operators.audit import pro_rata_excess
+from claimscope.operators.audit import pro_rata_excess, to_cents
 from claimscope.operators.joins import point_in_time_join, skew_join
 from claimscope.sources.tables import RAW_COLUMNS
 from claimscope.sources.workspace import ensure_checkpoint_dir
@@ -246,21 +246,24 @@ def upsert_dim_facility(dim: DataFrame, updates: DataFrame) -> DataFrame:
 def duplicate_grain_flag(claims: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Adds ``is_duplicate_grain``: more than one row shares the grain (NULLs group together).
 
-    Counts are aggregated per grain (partially on the map side) and joined back
-    null-safely, which adaptive execution can split for a hot grain value; a
+    Counts are aggregated per grain (partially on the map side); the few above one
+    are joined back null-safely, which adaptive execution can split for a hot grain value; a
     window would hold each whole group in one task.
     """
-    counts = claims.groupBy(*grain).agg(F.count("*").alias("_grain_rows"))
+    counts = claims.groupBy(*grain).agg(F.count("*").alias("_grain_rows")).where("_grain_rows > 1")
     cond = [claims[g].eqNullSafe(counts[g]) for g in grain]
     return (claims.join(counts, cond, "left")
-            .select(claims["*"], (F.col("_grain_rows") > 1).alias("is_duplicate_grain")))
+            .select(claims["*"], F.col("_grain_rows").isNotNull().alias("is_duplicate_grain")))
 
 
 def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
                dim_operator: DataFrame, hot_share: float = 0.001,
-               hot_min_rows: int = 10_000) -> DataFrame:
+               hot_min_rows: int = 10_000, flag_duplicates: bool = True) -> DataFrame:
     """One fact row per claim row: typed measures, duplicate flag and three dimension keys.
 
+    Reports that don't use the flag leave it out with ``flag_duplicates=False``,
+    which saves a shuffle of the claims.
+
     Every key is resolved by a left join, so every claim survives. The operator
     version is the one valid on the first day of the claim month. Facilities and
     operators holding more than ``hot_share`` of the claims (and over
@@ -271,7 +274,7 @@ def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
         read_whole_number("claimed_children").alias("claimed_children"),
         read_money("claim_amount", 2, 12).alias("claim_amount"),
         month_start("claim_month").alias("_month_start"))
-    flagged = duplicate_grain_flag(typed, ["facility_id", "claim_month"])
+    flagged = duplicate_grain_flag(typed, ["facility_id", "claim_month"]) if flag_duplicates else typed
     fac = dim_facility.select("facility_id", "facility_key",
                               F.col("operator_id").alias("_site_operator"))
     dates = dim_date.select("claim_month", "date_key")
@@ -294,7 +297,7 @@ def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
                                   "_v_from", "_v_to", spread_by=["claim_id"], hot=hot_operators)
     return resolved.select("claim_id", "operator_key", "facility_key", "date_key",
                            "claimed_children", "claim_amount", "claim_status",
-                           "is_duplicate_grain")
+                           *["is_duplicate_grain"] * flag_duplicates)
 
 
 def fact_key_coverage(fact: DataFrame) -> DataFrame:
@@ -349,7 +352,7 @@ def capacity_audit(fact: DataFrame, dim_operator: DataFrame, dim_date: DataFrame
             .agg(F.count("*").alias("months_in_breach"),
                  F.max("children").alias("peak_claimed"),
                  F.sum("excess").alias("total_excess_children"),
-                 F.round(F.sum("value"), 2).cast("decimal(38,2)").alias("est_excess_value"))
+                 to_cents(F.sum("value")).alias("est_excess_value"))
             .where(F.col("months_in_breach") >= min_periods)
             .orderBy(F.desc_nulls_last("est_excess_value"), "operator_id", "capacity_in_force"))
 

@@ -45,7 +45,7 @@ def _crossings(hourly: DataFrame, keys: Sequence[str], quota: Column,
     w = (Window.partitionBy(*keys, "month").orderBy("start_time")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = hourly.withColumn("running", F.sum("credits").over(w)).withColumn("quota", quota)
-    firsts = [F.min(F.when(F.col("running") >= F.col("quota") * pct / 100.0,
+    firsts = [F.min(F.when(F.col("running") * 100 >= F.col("quota").cast("decimal(18,4)") * pct,
                            F.struct("start_time", "end_time"))).alias(f"t{pct}")
               for pct, _ in triggers]
     per_month = running.groupBy(*keys, "month").agg(*firsts)
@@ -66,11 +66,11 @@ def quota_crossings(log: DataFrame, warehouse_quota: float = 400,
     """
     month = F.date_format("start_time", "yyyy-MM")
     per_wh = (log.groupBy("warehouse_name", "start_time")
-              .agg(F.sum("credits_used").alias("credits"), F.max("end_time").alias("end_time"))
+              .agg(F.sum(F.col("credits_used").cast("decimal(28,9)")).alias("credits"), F.max("end_time").alias("end_time"))
               .withColumn("month", month))
     wh = _crossings(per_wh, ["warehouse_name"], F.lit(float(warehouse_quota)), warehouse_triggers)
     per_hour = (log.groupBy("start_time")
-                .agg(F.sum("credits_used").alias("credits"), F.max("end_time").alias("end_time"))
+                .agg(F.sum(F.col("credits_used").cast("decimal(28,9)")).alias("credits"), F.max("end_time").alias("end_time"))
                 .withColumn("month", month))
     warehouses = log.agg(F.count_distinct("warehouse_name")).scalar()
     acct = _crossings(per_hour, [], F.lit(float(warehouse_quota)) * warehouses, account_triggers)

@@ -33,7 +33,8 @@ def claim_rules(required: bool = False) -> list[tuple[str, Column]]:
     submitted, month = F.col("submitted_date"), F.col("claim_month")
     rules = [
         ("BAD_CHILDREN", _broken(children, is_whole_number_text(children))),
-        ("BAD_AMOUNT", _broken(amount, is_decimal_text(F.translate(amount, "$,", "")))),
+        ("BAD_AMOUNT", _broken(amount, is_decimal_text(F.translate(amount, "$,", ""))
+                               & read_money(amount, 2, 12).isNotNull())),
         ("BAD_DATE", _broken(submitted, parse_mixed_date(submitted).isNotNull())),
         ("BAD_MONTH", _broken(month, is_month_key(month))),
     ]

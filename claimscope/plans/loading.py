@@ -14,7 +14,7 @@ writes makes it restart-safe:
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,8 @@ def load_files(store: TableStore, files: DataFrame, lines: DataFrame,
     else:
         loadable = staged
 
-    salt = F.lit(load_time.isoformat()) if forced else None
+    batch = batch_id or uuid.uuid4().hex  # each run has ledger rows of its own
+    salt = F.lit(batch) if forced else None
     keys = files.select("file_path", loading.file_load_key(salt).alias("load_key"))
     valid = loading.valid_lines(loadable)
     for target in targets:
@@ -81,8 +82,6 @@ def load_files(store: TableStore, files: DataFrame, lines: DataFrame,
         .select(*quarantined.columns, "load_key")
     store.append("quarantine", rejects, load_id_col="load_key")
 
-    batch = batch_id or hashlib.sha256(
-        f"{load_time.isoformat()}|{forced}|{policy}".encode()).hexdigest()[:16]
     store.append("load_history", loading.ledger_rows(stats, load_time), load_id=batch)
     return loading.valid_lines(loadable)
 

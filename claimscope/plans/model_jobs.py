@@ -34,7 +34,8 @@ class Model:
 def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
                 facilities: DataFrame, changes: DataFrame | None,
                 store: TableStore | None = None,
-                facility_updates: DataFrame | None = None, store_fact: bool = True) -> Model:
+                facility_updates: DataFrame | None = None, store_fact: bool = True,
+                flag_duplicates: bool = True) -> Model:
     """Write the dimensions (and, by default, the fact) and read them back.
 
     Dimensions are always stored, because their surrogate keys must stay fixed
@@ -57,17 +58,18 @@ def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
         store.replace("dim_date", dim_date)
         dim_date = store.read("dim_date")
     fact = dimensional.build_fact(claims, store.read("dim_facility"), dim_date,
-                                  store.read("dim_operator"))
+                                  store.read("dim_operator"), flag_duplicates=flag_duplicates)
     if store_fact:
         store.replace("fact_subsidy_claims", fact, partition_by=("date_key",))
         fact = store.read("fact_subsidy_claims")
     return Model(store, dim_date, store.read("dim_operator"), store.read("dim_facility"), fact)
 
 
-def _model(spark: SparkSession, tables_dir: str, store_fact: bool = True) -> Model:
+def _model(spark: SparkSession, tables_dir: str, store_fact: bool = True,
+           flag_duplicates: bool = True) -> Model:
     t = Tables(spark, tables_dir)
     return build_model(spark, t.subsidy_claims, t.operators, t.facilities, t.operator_changes,
-                       store_fact=store_fact)
+                       store_fact=store_fact, flag_duplicates=flag_duplicates)
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +168,7 @@ def flagged_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def limit_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operator and month: the capacity in force and the children claimed."""
-    m = _model(spark, tables_dir, store_fact=False)
+    m = _model(spark, tables_dir, store_fact=False, flag_duplicates=False)
     return dimensional.limit_in_force(m.fact, m.dim_operator, m.dim_date)
 
 
@@ -177,14 +179,14 @@ def _publish(df: DataFrame, view: str) -> DataFrame:
 
 def capacity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persistent breaches against the limit in force; also published as view ``capacity_audit``."""
-    m = _model(spark, tables_dir, store_fact=False)
+    m = _model(spark, tables_dir, store_fact=False, flag_duplicates=False)
     return _publish(dimensional.capacity_audit(m.fact, m.dim_operator, m.dim_date),
                     "capacity_audit")
 
 
 def funding_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved funding by cleaned region; also published as view ``funding_by_region``."""
-    m = _model(spark, tables_dir, store_fact=False)
+    m = _model(spark, tables_dir, store_fact=False, flag_duplicates=False)
     return _publish(dimensional.funding_by_region(m.fact, m.dim_operator), "funding_by_region")
 
 
@@ -264,8 +266,9 @@ def full_audit_run(spark: SparkSession, tables_dir: str, store_root: str | None
                        seed=("load_history", "subsidy_claims", "enrollment"), root=store_root)
     files, lines = landing(spark, tables_dir)
     todo = loading.new_files(files, store.read("load_history"))
-    loaded = load_files(store, todo, lines, load_time, targets=("subsidy_claims", "enrollment"))
-    updates = dimensional.facility_updates(loaded)
+    load_files(store, todo, lines, load_time, targets=("subsidy_claims", "enrollment"))
+    # Of all landed files: the dimension is rebuilt, so updates of earlier runs apply again.
+    updates = landed_facility_updates(spark, tables_dir)
     claims, enrollment = store.read("subsidy_claims"), store.read("enrollment")
     model = build_model(spark, claims, t.operators, t.facilities, t.operator_changes, store,
                         facility_updates=updates)

@@ -51,13 +51,16 @@ def ingest_stream(spark: SparkSession, landing_dir: str, listing: DataFrame, sto
     """Start the ingest stream and process what has arrived (``availableNow``).
 
     ``listing`` gives each file's ``target_table`` (and size and time, which key
-    its load partition). Valid lines are also kept in ``ingested_lines``.
+    its load partition). A file that it lacks stops the stream before the batch
+    counts as read, so the next start takes the file again. Valid lines are also kept in ``ingested_lines``.
     Returns the finished ``StreamingQuery``.
     """
     lines = landing_line_stream(spark, landing_dir, file_name, max_files_per_trigger)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         arrived = batch.select("file_path").distinct()
+        if unlisted := arrived.join(listing, "file_path", "left_anti").head():
+            raise ValueError(f"{unlisted.file_path} has arrived but isn't listed; list it and start again")
         files = listing.join(arrived, "file_path", "left_semi")
         loaded = load_files(store, files, batch, load_time, targets=targets,
                             batch_id=f"stream-{epoch_id}")
