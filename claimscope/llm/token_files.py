@@ -45,7 +45,8 @@ _NO_ID = -2**63  # stands for a null document id
 _PRINTS = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTS)}
 # Byte lengths of the four ranks that a control byte describes.
-_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+_FOUR = np.arange(4, dtype=np.uint8)
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -54,13 +55,13 @@ def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     fours = np.concatenate([extra, np.zeros(-len(extra) % 4, np.uint8)]).reshape(-1, 4)
     control = fours[:, 0] | fours[:, 1] << 2 | fours[:, 2] << 4 | fours[:, 3] << 6
-    used = np.arange(4) <= extra[:, None]
+    used = _FOUR <= extra[:, None]
     return control.astype(np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
 
 
 def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ranks behind control bytes and rank bytes."""
-    used = np.arange(4) < _LENGTHS[control].reshape(-1)[:n, None]
+    used = _FOUR < _LENGTHS[control].reshape(-1)[:n, None]
     ranks = np.zeros((n, 4), np.uint8)
     ranks[used] = data
     return ranks.view("<u4").ravel()
@@ -112,7 +113,9 @@ class WordTokenizer:
             self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
             self._model = self._tokenizer.model
         text = word.decode()
-        if text.isalpha() and max(text) < LATIN_END and text == text.lower():
+        if word.isalpha():  # ASCII letters, in lower case already
+            ids = [token.id for token in self._model.tokenize(text)]
+        elif text.isalpha() and max(text) < LATIN_END and text == text.lower():
             # Nothing to normalise or split: the merges alone decide.
             ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_LETTERS))]
         else:
