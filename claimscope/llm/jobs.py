@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import archives, byte_bpe, decontamination, main_text, near_duplicates, quality_rules, repeats, sharding, token_files
+from claimscope.llm import archives, byte_bpe, decontamination, licenses, main_text, near_duplicates, quality_rules, repeats, sharding, token_files
 from claimscope.sources.tables import read_table
 from claimscope.sources.workspace import new_run_dir
 
@@ -104,3 +104,11 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     model = main_text.train(main_text.sample_pages(pages))
     return main_text.extract(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document's notices resemble, with the best likeness."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_notices"),
+                        F.array_sort(F.array_distinct("licenses.license")).alias("licenses"),
+                        F.array_max("licenses.likeness").alias("likeness"))
