@@ -19,6 +19,8 @@ reducer as raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,6 +33,7 @@ from claimscope.functions import (
     read_whole_number,
     strip_spaces,
 )
+from claimscope.operators.history import timestamp_literal
 
 # One full-block character per operator in the breach histogram bar.
 HISTOGRAM_BAR = "█"
@@ -196,22 +199,23 @@ def is_capacity_finding(finding: Column) -> Column:
     return F.lower(strip_spaces(finding)) == "capacity exceeded"
 
 
-def corroboration_grades(suspects: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Grade suspects by inspections that found capacity exceeded: 2+ strong, 1 good, else none."""
+def with_grades(suspects: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Add inspections, capacity findings and grade: 2+ findings strong, 1 good, else none."""
     per_operator = inspections.groupBy("operator_id").agg(
         F.count("*").alias("inspections"),
         F.count_if(F.coalesce(is_capacity_finding(F.col("finding_summary")), F.lit(False)))
          .alias("capacity_findings"))
-    return (suspects.select("operator_id", "months_in_breach")
-            .join(per_operator, "operator_id", "left")
-            .select("operator_id", "months_in_breach",
-                    F.coalesce("inspections", F.lit(0)).cast("bigint").alias("inspections"),
-                    F.coalesce("capacity_findings", F.lit(0)).cast("bigint")
-                     .alias("capacity_findings"))
+    return (suspects.join(per_operator, "operator_id", "left")
+            .fillna(0, ["inspections", "capacity_findings"])
             .withColumn("grade", F.when(F.col("capacity_findings") >= 2, "strong")
                         .when(F.col("capacity_findings") == 1, "good").otherwise("none")))
 
 
+def corroboration_grades(suspects: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Grade suspects by the inspections that found capacity exceeded."""
+    return with_grades(suspects.select("operator_id", "months_in_breach"), inspections)
+
+
 def pro_rata_excess(amount: Column, children: Column, capacity: Column) -> Column:
     """Share of a month's amount that pays for children above capacity, kept exact.
 
@@ -353,8 +357,7 @@ def findings_summary(claims: DataFrame, facilities: DataFrame, operators: DataFr
     from claimscope.operators import profiling
 
     counts = breach_counts(breach_months(claim_usage(claims, facilities, operators)))
-    orphan_enr = profiling.orphan_enrollment(enrollment, facilities).where(
-        F.col("facility_id").isNotNull())
+    lost_sites = profiling.orphan_keys(enrollment, facilities, "facility_id")
     measures = {
         "persistent_breach": counts.where(F.col("months_in_breach") >= min_periods)
                                    .agg(F.count("*")),
@@ -363,7 +366,7 @@ def findings_summary(claims: DataFrame, facilities: DataFrame, operators: DataFr
         "orphan_facility": profiling.orphan_facilities(facilities, operators).agg(F.count("*")),
         "duplicate_claim": claims.groupBy("facility_id", "claim_month").count()
                                  .where(F.col("count") > 1).agg(F.count("*")),
-        "orphan_enrollment": orphan_enr.agg(F.count_distinct("facility_id")),
+        "orphan_enrollment": lost_sites.agg(F.count("facility_id")),
         "under_claiming": under_claiming(facilities, enrollment, claims, operators)
                           .agg(F.count("*")),
     }
@@ -446,3 +449,80 @@ def open_follow_ups(inspections: DataFrame) -> DataFrame:
             .select("operator_id", "inspection_id", "inspection_date", "result",
                     "finding_summary")
             .orderBy("inspection_date", "inspection_id"))
+
+
+# Recommendation for each verdict, in report order; only confirmed breaches are escalated.
+VERDICTS = {
+    "CONFIRMED": "Escalate: recover the excess payments and inspect",
+    "QUESTION": "Ask the operator to explain; do not accuse",
+    "BLOCKED": "Obtain the licensed capacity before judging",
+    "NONE": "No action",
+}
+
+
+def operator_verdicts(claims: DataFrame, facilities: DataFrame, operators: DataFrame,
+                      inspections: DataFrame, min_periods: int = 3) -> DataFrame:
+    """One verdict per operator with its evidence; operators without claims stay.
+
+    An operator without a readable capacity is blocked, one in breach for at
+    least ``min_periods`` months is confirmed, and one with fewer is questioned.
+    """
+    excess = excess_value(breach_months(claim_usage(claims, facilities, operators)), 1).select(
+        "operator_id", "months_in_breach", "est_excess_claim_value")
+    months = F.col("months_in_breach")
+    judged = (operators.select("operator_id", strip_spaces("operator_name").alias("operator_name"),
+                               read_whole_number("licensed_capacity").isNull().alias("_blocked"))
+              .join(excess, "operator_id", "left")
+              .withColumns({"months_in_breach": F.coalesce(months, F.lit(0)).cast("bigint"),
+                            "est_excess_claim_value": F.coalesce("est_excess_claim_value", F.lit(0))
+                                                       .cast("decimal(38,2)")})
+              .withColumn("severity", F.when(F.col("_blocked"), "BLOCKED")
+                          .when(months >= min_periods, "CONFIRMED")
+                          .when(months > 0, "QUESTION").otherwise("NONE")))
+    advice = F.create_map(*[F.lit(x) for pair in VERDICTS.items() for x in pair])
+    rank = F.array_position(F.array(*map(F.lit, VERDICTS)), F.col("severity"))
+    return (with_grades(judged, inspections)
+            .withColumn("recommendation", advice[F.col("severity")])
+            .orderBy(rank, F.desc("est_excess_claim_value"), "operator_id")
+            .select("operator_id", "operator_name", "severity", "months_in_breach",
+                    "est_excess_claim_value", "capacity_findings", "grade", "recommendation"))
+
+
+def compare_runs(claims: DataFrame, deletions: DataFrame, facilities: DataFrame,
+                 operators: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:
+    """How each operator's breach months and excess value moved between two moments.
+
+    Each claim is marked with the moments at which it was loaded and not yet
+    deleted, so both states are summed in one pass over the claims.
+    """
+    gone = deletions.groupBy("claim_id").agg(F.min("deleted_at").alias("_gone_at"))
+    moments = {"before": timestamp_literal(before), "after": timestamp_literal(after)}
+    present = {name: (F.col("_loaded_at") <= at) & (F.col("_gone_at").isNull() | (F.col("_gone_at") > at))
+               for name, at in moments.items()}
+    marked = claims.join(gone, "claim_id", "left").select(
+        "facility_id", "claim_month", read_whole_number("claimed_children").alias("children"),
+        read_money("claim_amount").alias("amount"), *[c.alias(name) for name, c in present.items()])
+    sums = [F.sum(F.when(F.col(name), F.col(what))).alias(f"{what}_{name}")
+            for name in moments for what in ("children", "amount")]
+    per_site = marked.groupBy("facility_id", "claim_month").agg(
+        *sums, F.count_if(F.col("after") & ~F.col("before")).alias("added"),
+        F.count_if(F.col("before") & ~F.col("after")).alias("removed"))
+    totals = [c for c in per_site.columns if c not in ("facility_id", "claim_month")]
+    capacity = F.col("licensed_capacity")
+    monthly = (per_site.join(facilities.select("facility_id", "operator_id"), "facility_id")
+               .groupBy("operator_id", "claim_month").agg(*[F.sum(c).alias(c) for c in totals])
+               .join(operators.select("operator_id", read_whole_number("licensed_capacity")
+                                      .alias("licensed_capacity")), "operator_id"))
+    results = []
+    for name in moments:
+        children, amount = F.col(f"children_{name}"), F.col(f"amount_{name}")
+        value = F.when(children > capacity, pro_rata_excess(amount, children, capacity))
+        results += [F.count_if(children > capacity).alias(f"months_{name}"),
+                    F.coalesce(to_cents(F.sum(value)), F.lit(0)).cast("decimal(38,2)").alias(f"value_{name}")]
+    change = (F.col("value_after") - F.col("value_before")).cast("decimal(38,2)")
+    return (monthly.groupBy("operator_id")
+            .agg(*results, F.sum("added").alias("claims_added"), F.sum("removed").alias("claims_removed"))
+            .where((F.col("months_before") > 0) | (F.col("months_after") > 0))
+            .select("operator_id", "months_before", "months_after", "value_before", "value_after",
+                    change.alias("value_change"), "claims_added", "claims_removed")
+            .orderBy(F.desc(F.abs("value_change")), "operator_id"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,7 +29,6 @@ from claimscope.functions import (
     strip_spaces,
     title_words,
 )
-from claimscope.operators.audit import pro_rata_excess, to_cents
 from claimscope.operators.joins import point_in_time_join, skew_join
 from claimscope.sources.tables import RAW_COLUMNS
 from claimscope.sources.workspace import ensure_checkpoint_dir
@@ -91,9 +90,9 @@ def build_dim_date(claims: DataFrame, month: str = "claim_month") -> DataFrame:
 
 
 # -- operator dimension (Type 2) ----------------------------------------------------------------
-def build_dim_operator(operators: DataFrame, valid_from: dt.date = HISTORY_START) -> DataFrame:
-    """First load: every operator cleaned and current, keys by operator id from 1."""
-    cleaned = operators.select(
+def first_versions(operators: DataFrame, valid_from: dt.date = HISTORY_START) -> DataFrame:
+    """Every operator cleaned, as its current version, without a surrogate key."""
+    return operators.select(
         "operator_id",
         strip_spaces("operator_name").alias("operator_name"),
         "operator_type",
@@ -105,16 +104,21 @@ def build_dim_operator(operators: DataFrame, valid_from: dt.date = HISTORY_START
         F.lit(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
-    return assign_keys(cleaned, ["operator_id"], "operator_key").select(*DIM_OPERATOR_COLUMNS)
+
+
+def build_dim_operator(operators: DataFrame, valid_from: dt.date = HISTORY_START) -> DataFrame:
+    """First load: every operator cleaned and current, keys by operator id from 1."""
+    return assign_keys(first_versions(operators, valid_from), ["operator_id"],
+                       "operator_key").select(*DIM_OPERATOR_COLUMNS)
 
 
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def apply_operator_changes(dim: DataFrame, changes: DataFrame,
-                           earliest: dt.date = HISTORY_START) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of licence changes as Type 2 history; returns (dimension, rejected).
+def _changed_versions(dim: DataFrame, changes: DataFrame,
+                      earliest: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Known versions with their new ends, new versions without keys, and rejected changes.
 
     Changes for unknown operators, or dated on or before ``earliest`` or the
     start of the operator's current version, are rejected. Repeated rows count
@@ -126,14 +130,13 @@ def apply_operator_changes(dim: DataFrame, changes: DataFrame,
     which a ``lag`` gives without a sequential loop.
     """
     current = dim.where("is_current")
-    cur = current.select("operator_id", F.col("operator_key").alias("cur_key"),
-                         F.col("license_status").alias("cur_status"),
+    cur = current.select("operator_id", F.col("license_status").alias("cur_status"),
                          F.col("licensed_capacity").alias("cur_capacity"),
                          F.col("valid_from").alias("cur_from"))
     batch = changes.select("change_id", "operator_id", "effective_date", "license_status",
                            "licensed_capacity", "recorded_at").distinct()
     checked = batch.join(cur, "operator_id", "left").withColumn(
-        "reason", F.when(F.col("cur_key").isNull(), "UNKNOWN_OPERATOR")
+        "reason", F.when(F.col("cur_from").isNull(), "UNKNOWN_OPERATOR")
                    .when(F.col("effective_date") <= F.lit(earliest), "TOO_EARLY")
                    .when(F.col("effective_date") <= F.col("cur_from"), "BEFORE_CURRENT_VERSION"))
     rejected = checked.where(F.col("reason").isNotNull()).select(
@@ -166,18 +169,35 @@ def apply_operator_changes(dim: DataFrame, changes: DataFrame,
                             F.col("effective_date").alias("valid_from"),
                             F.coalesce(F.date_sub("_next", 1), F.lit(OPEN_END)).alias("valid_to"),
                             F.col("_next").isNull().alias("is_current")))
-    max_key = dim.agg(F.max("operator_key")).scalar()
-    keyed = assign_keys(new_versions, ["operator_id", "valid_from"], "operator_key",
-                        F.coalesce(max_key, F.lit(0)))
-
     first_change = kept.groupBy("operator_id").agg(F.min("effective_date").alias("_first"))
     closed = (dim.join(first_change, "operator_id", "left")
               .withColumn("_closes", F.col("is_current") & F.col("_first").isNotNull())
               .withColumn("valid_to", F.when(F.col("_closes"), F.date_sub("_first", 1))
                           .otherwise(F.col("valid_to")))
               .withColumn("is_current", F.col("is_current") & ~F.col("_closes")))
-    out = closed.select(*DIM_OPERATOR_COLUMNS).unionByName(keyed.select(*DIM_OPERATOR_COLUMNS))
-    return out, rejected
+    return closed.select(*dim.columns), new_versions, rejected
+
+
+def apply_operator_changes(dim: DataFrame, changes: DataFrame,
+                           earliest: dt.date = HISTORY_START) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of licence changes as Type 2 history; returns (dimension, rejected).
+
+    New versions get keys after the greatest one, by operator and start date.
+    """
+    closed, new_versions, rejected = _changed_versions(dim, changes, earliest)
+    max_key = dim.agg(F.max("operator_key")).scalar()
+    keyed = assign_keys(new_versions, ["operator_id", "valid_from"], "operator_key",
+                        F.coalesce(max_key, F.lit(0)))
+    return closed.unionByName(keyed.select(*DIM_OPERATOR_COLUMNS)), rejected
+
+
+def operator_versions(operators: DataFrame, changes: DataFrame) -> DataFrame:
+    """The operator dimension after all changes, without surrogate keys.
+
+    Nothing is written, so reports built on it follow the source tables.
+    """
+    closed, new_versions, _ = _changed_versions(first_versions(operators), changes, HISTORY_START)
+    return closed.unionByName(new_versions)
 
 
 def overlapping_versions(dim: DataFrame) -> DataFrame:
@@ -258,12 +278,9 @@ def duplicate_grain_flag(claims: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
                dim_operator: DataFrame, hot_share: float = 0.001,
-               hot_min_rows: int = 10_000, flag_duplicates: bool = True) -> DataFrame:
+               hot_min_rows: int = 10_000) -> DataFrame:
     """One fact row per claim row: typed measures, duplicate flag and three dimension keys.
 
-    Reports that don't use the flag leave it out with ``flag_duplicates=False``,
-    which saves a shuffle of the claims.
-
     Every key is resolved by a left join, so every claim survives. The operator
     version is the one valid on the first day of the claim month. Facilities and
     operators holding more than ``hot_share`` of the claims (and over
@@ -274,7 +291,7 @@ def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
         read_whole_number("claimed_children").alias("claimed_children"),
         read_money("claim_amount", 2, 12).alias("claim_amount"),
         month_start("claim_month").alias("_month_start"))
-    flagged = duplicate_grain_flag(typed, ["facility_id", "claim_month"]) if flag_duplicates else typed
+    flagged = duplicate_grain_flag(typed, ["facility_id", "claim_month"])
     fac = dim_facility.select("facility_id", "facility_key",
                               F.col("operator_id").alias("_site_operator"))
     dates = dim_date.select("claim_month", "date_key")
@@ -297,7 +314,7 @@ def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
                                   "_v_from", "_v_to", spread_by=["claim_id"], hot=hot_operators)
     return resolved.select("claim_id", "operator_key", "facility_key", "date_key",
                            "claimed_children", "claim_amount", "claim_status",
-                           *["is_duplicate_grain"] * flag_duplicates)
+                           "is_duplicate_grain")
 
 
 def fact_key_coverage(fact: DataFrame) -> DataFrame:
@@ -316,59 +333,50 @@ def flagged_fact_rows(fact: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("date_key"), "claim_id"))
 
 
-def _fact_versions(fact: DataFrame, dim_operator: DataFrame, dim_date: DataFrame) -> DataFrame:
-    return (fact.join(dim_operator.select("operator_key", "operator_id", "operator_name", "region",
-                                          "licensed_capacity"), "operator_key")
-            .join(dim_date.select("date_key", "claim_month"), "date_key"))
+# -- enrollment fact ------------------------------------------------------------------------------
+# Age bands in key order, with the official monthly rate per subsidised child.
+AGE_BANDS = (("Infant", 1100), ("Toddler", 900), ("Preschool", 700), ("Kindergarten", 500),
+             ("School-Age", 300))
 
 
-def limit_in_force(fact: DataFrame, dim_operator: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per operator and month: the capacity of the version in force and children claimed."""
-    return (_fact_versions(fact, dim_operator, dim_date)
-            .groupBy("claim_month", "operator_id")
-            .agg(F.max("licensed_capacity").alias("capacity_in_force"),
-                 F.sum("claimed_children").alias("children_claimed"))
-            .orderBy("operator_id", "claim_month"))
+def by_age_band(band: Column | str, values: Sequence[int]) -> Column:
+    """The value that belongs to an age band; outer spaces and case don't matter, others are NULL."""
+    name = F.lower(strip_spaces(band))
+    out = F.lit(None).cast("int")
+    for (known, _), value in zip(AGE_BANDS, values):
+        out = F.when(name == known.lower(), F.lit(value)).otherwise(out)
+    return out
 
 
-def capacity_audit(fact: DataFrame, dim_operator: DataFrame, dim_date: DataFrame,
-                   min_periods: int = 3) -> DataFrame:
-    """Persistent breaches against the limit in force, per operator and capacity value.
+def build_dim_age_band(spark: SparkSession) -> DataFrame:
+    """Age bands: key, name and monthly rate per child."""
+    return spark.createDataFrame([(i + 1, name, rate) for i, (name, rate) in enumerate(AGE_BANDS)],
+                                 "age_band_key int, age_band string, monthly_rate int")
 
-    The threshold applies per capacity value, so an operator can appear twice,
-    and breaches split by a change may not reach it on either side.
-    """
-    monthly = (_fact_versions(fact, dim_operator, dim_date)
-               .where(F.col("licensed_capacity").isNotNull())
-               .groupBy("operator_id", "operator_name", "region", "claim_month",
-                        F.col("licensed_capacity").alias("capacity_in_force"))
-               .agg(F.sum("claimed_children").alias("children"),
-                    F.sum("claim_amount").alias("amount")))
-    breaches = (monthly.where(F.col("children") > F.col("capacity_in_force"))
-                .withColumn("excess", F.col("children") - F.col("capacity_in_force"))
-                .withColumn("value", pro_rata_excess(F.col("amount"), F.col("children"),
-                                                     F.col("capacity_in_force"))))
-    return (breaches.groupBy("operator_id", "operator_name", "region", "capacity_in_force")
-            .agg(F.count("*").alias("months_in_breach"),
-                 F.max("children").alias("peak_claimed"),
-                 F.sum("excess").alias("total_excess_children"),
-                 to_cents(F.sum("value")).alias("est_excess_value"))
-            .where(F.col("months_in_breach") >= min_periods)
-            .orderBy(F.desc_nulls_last("est_excess_value"), "operator_id", "capacity_in_force"))
-
-
-def funding_by_region(fact: DataFrame, dim_operator: DataFrame) -> DataFrame:
-    """Approved claims by cleaned region: operators, facilities, children, funding per child."""
-    approved = fact.where(F.col("claim_status") == "Approved").join(
-        dim_operator.select("operator_key", "operator_id", "region"), "operator_key")
-    total = F.sum("claim_amount")
-    children = F.sum("claimed_children")
-    return (approved.groupBy("region")
-            .agg(F.count_distinct("operator_id").alias("operators"),
-                 F.count_distinct("facility_key").alias("facilities"),
-                 children.alias("total_children_claimed"),
-                 F.round(total, 2).cast("decimal(38,2)").alias("total_funding"),
-                 F.round(F.try_divide(total, children.cast("decimal(20,0)")), 2)
-                  .cast("decimal(38,2)").alias("funding_per_child"))
-            .orderBy(F.desc_nulls_last("total_funding"), F.asc_nulls_last("region")))
 
+def build_enrollment_fact(enrollment: DataFrame, dim_facility: DataFrame,
+                          dim_operator: DataFrame) -> DataFrame:
+    """One fact row per enrollment row, with the dimension keys of the claims fact.
+
+    Keys are found once per facility and month and joined back, so that no join
+    gathers all rows of a facility or operator. Unresolved keys are NULL.
+    """
+    grain = ["facility_id", "enrollment_month"]
+    sites = dim_facility.select("facility_id", "facility_key", "operator_id")
+    versions = dim_operator.select(F.col("operator_id").alias("_owner"), "operator_key",
+                                   "valid_from", "valid_to")
+    first_day = month_start("enrollment_month")
+    keys = enrollment.select(*grain).distinct().join(sites, "facility_id")
+    keys = keys.join(versions, (keys.operator_id == versions._owner)
+                     & first_day.between(F.col("valid_from"), F.col("valid_to")), "left")
+    keys = keys.select(F.col("facility_id").alias("_site"), F.col("enrollment_month").alias("_month"),
+                       "facility_key", "operator_key")
+    flagged = duplicate_grain_flag(enrollment, [*grain, "age_band"])
+    same = (flagged.facility_id == keys._site) & flagged.enrollment_month.eqNullSafe(keys._month)
+    return flagged.join(keys, same, "left").select(
+        "enrollment_id", "operator_key", "facility_key",
+        F.when(first_day.isNotNull(), F.year(first_day) * 100 + F.month(first_day)).alias("date_key"),
+        by_age_band("age_band", range(1, len(AGE_BANDS) + 1)).alias("age_band_key"),
+        read_whole_number("enrolled_count").alias("enrolled_count"),
+        read_whole_number("subsidized_count").alias("subsidized_count"),
+        "is_duplicate_grain")

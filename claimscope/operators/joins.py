@@ -6,7 +6,8 @@ third of the work. ``skew_join`` finds the hot keys of the large side with a
 partial aggregation (at most ``1 / max_share`` keys can qualify, so that list is
 safe to broadcast), spreads each hot key's rows over ``salts`` sub-keys by a
 deterministic hash of the row, and copies only the hot keys' rows of the other
-side once per sub-key. Cold keys join as usual. Adaptive execution's own skew
+side once per sub-key. Rows with a NULL key match nothing, so they are spread
+without copies. Cold keys join as usual. Adaptive execution's own skew
 handling remains a second line of defence.
 """
 
@@ -59,7 +60,7 @@ def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
     hot = F.broadcast(hot.select(*keys).distinct().withColumn(HOT, F.lit(True)))
     spread = F.xxhash64(*[F.col(c) for c in (spread_by or big.columns)])
     big_salted = (big.join(hot, keys, "left")
-                  .withColumn(SALT, F.when(F.col(HOT), F.pmod(spread, F.lit(salts)))
+                  .withColumn(SALT, F.when(F.col(HOT) | ~_all_present(keys), F.pmod(spread, F.lit(salts)))
                               .otherwise(F.lit(0)).cast("int"))
                   .drop(HOT))
     copies = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

@@ -21,7 +21,6 @@ from claimscope.functions import (
     read_number,
     strip_spaces,
 )
-from claimscope.operators.joins import skew_join
 
 # Accuracy of the approximate distinct counts (relative standard deviation).
 APPROX_DISTINCT_RSD = 0.01
@@ -202,26 +201,29 @@ def unparseable_values(tables: Mapping[str, DataFrame],
     return _union_all(frames)
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None,
-            spread_by: Sequence[str] = ()) -> DataFrame:
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct key values of the child table that match no parent row, NULL included."""
+    return child.select(key).distinct().join(parent.select(key), key, "left_anti")
+
+
+def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key matches no parent row; a NULL key is an orphan too.
 
-    A key holding a large share of the child rows is split over several tasks.
+    The orphan keys are found among the distinct keys, and only their rows are read back.
     """
-    parent_keys = (parent.select(F.col(parent_key or key).alias(key))
-                   .where(F.col(key).isNotNull()).distinct())
-    return skew_join(child, parent_keys, [key], "left_anti", spread_by=spread_by)
+    lost = orphan_keys(child, parent, key).select(F.col(key).alias("_lost"))
+    return child.join(lost, F.col(key).eqNullSafe(F.col("_lost")), "left_semi")
 
 
 def orphan_facilities(facilities: DataFrame, operators: DataFrame) -> DataFrame:
     """Facilities that point at an operator that does not exist."""
-    return (orphans(facilities, operators, "operator_id", spread_by=["facility_id"])
+    return (orphans(facilities, operators, "operator_id")
             .select("facility_id", "operator_id", "facility_name").orderBy("facility_id"))
 
 
 def orphan_enrollment(enrollment: DataFrame, facilities: DataFrame) -> DataFrame:
     """Enrollment rows whose facility does not exist."""
-    return orphans(enrollment, facilities, "facility_id", spread_by=["enrollment_id"]).select(
+    return orphans(enrollment, facilities, "facility_id").select(
         "enrollment_id", "facility_id", "enrollment_month")
 
 
@@ -249,7 +251,7 @@ def duplicate_rows(df: DataFrame, grain: Sequence[str], order: Sequence[str]) ->
         keyed = keyed.where(F.col(g).isNotNull())
     repeated = (keyed.groupBy(*grain).agg(F.count("*").alias("n")).where(F.col("n") > 1)
                 .select(*grain))
-    return (skew_join(keyed, repeated, grain, "left_semi", spread_by=df.columns)
+    return (keyed.join(repeated, grain, "left_semi")
             .select(*df.columns).orderBy(*order))
 
 

@@ -7,9 +7,11 @@ inspections corroborate it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import audit
+from claimscope.operators import audit, rates
 from claimscope.sources import Tables
 
 PERSISTENCE_MONTHS = 3
@@ -107,3 +109,31 @@ def enrollment_vs_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inspection_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspections needing a follow-up that no later inspection of the operator has done."""
     return audit.open_follow_ups(Tables(spark, tables_dir).inspections)
+
+
+def operator_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict per operator: confirmed, question, blocked or none, with its evidence."""
+    t = Tables(spark, tables_dir)
+    return audit.operator_verdicts(t.subsidy_claims, t.facilities, t.operators, t.inspections,
+                                   PERSISTENCE_MONTHS)
+
+
+def audit_run_comparison(spark: SparkSession, tables_dir: str,
+                         before: dt.datetime = dt.datetime(2025, 12, 1),
+                         after: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Breach months and excess value per operator at two monthly runs, and the claims between them."""
+    t = Tables(spark, tables_dir)
+    return audit.compare_runs(t.subsidy_claims, t.claim_deletions, t.facilities, t.operators,
+                              before, after)
+
+
+def claims_per_child_rate(spark: SparkSession, tables_dir: str, max_ratio: float = 1.25) -> DataFrame:
+    """Claimed amount per child against the regional median, per operator and month."""
+    t = Tables(spark, tables_dir)
+    return rates.rate_per_child(t.subsidy_claims, t.facilities, t.operators, max_ratio)
+
+
+def expected_subsidy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimed money less the worth of subsidised enrollment, per operator and month."""
+    t = Tables(spark, tables_dir)
+    return rates.subsidy_gap(t.subsidy_claims, t.enrollment, t.facilities, t.operators)

@@ -1,10 +1,10 @@
 """Model jobs: build the star schema, keep licence history, and publish the reports.
 
 ``build_model`` writes the dimensions into a table store and reads them back,
-so every report reads dimensions with fixed keys (and lineage is cut after each
-table). The stored fact is partitioned by ``date_key``, so month filters prune
-whole folders; reports that read the fact once take it as a plan over the
-stored dimensions instead of writing it.
+so every reader sees the same keys (and lineage is cut after each table). The
+stored fact has one partition per month, so a monthly run rewrites only the
+months that gained claims. Single reports need no keys and write nothing: they
+sum the raw claims and join the operator versions directly.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators import audit, dimensional, loading
+from claimscope.functions import is_month_key
+from claimscope.operators import audit, dimensional, licence_reports, loading
 from claimscope.plans.loading import landing, load_files, open_store
 from claimscope.sources import TableStore, Tables, new_run_dir
 
@@ -31,16 +32,29 @@ class Model:
     fact: DataFrame
 
 
+FACT = "fact_subsidy_claims"
+
+
+def _month_id(month: str) -> Column:
+    """Name of the fact partition of a claim month; all months without a key share one."""
+    return F.when(is_month_key(month), F.col(month)).otherwise("no-month")
+
+
+def _fact_month_id() -> Column:
+    """The same name from the fact's month key, YYYYMM."""
+    key = F.col("date_key").cast("string")
+    return F.coalesce(F.concat(F.left(key, F.lit(4)), F.lit("-"), F.right(key, F.lit(2))), F.lit("no-month"))
+
+
 def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
                 facilities: DataFrame, changes: DataFrame | None,
                 store: TableStore | None = None,
-                facility_updates: DataFrame | None = None, store_fact: bool = True,
-                flag_duplicates: bool = True) -> Model:
+                facility_updates: DataFrame | None = None, store_fact: bool = True) -> Model:
     """Write the dimensions (and, by default, the fact) and read them back.
 
     Dimensions are always stored, because their surrogate keys must stay fixed
     for every reader. With ``store_fact=False`` the fact is left as a plan over
-    the stored dimensions, for reports that read it once.
+    the stored dimensions, for jobs that read it once.
     """
     store = store or TableStore(spark, new_run_dir(spark, "model"))
     store.replace("dim_operator_initial", dimensional.build_dim_operator(operators))
@@ -53,23 +67,51 @@ def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
     if facility_updates is not None:
         store.replace("dim_facility", dimensional.upsert_dim_facility(
             store.read("dim_facility"), facility_updates))
-    dim_date = dimensional.build_dim_date(claims)
     if store_fact:
-        store.replace("dim_date", dim_date)
-        dim_date = store.read("dim_date")
+        if store.exists(FACT):
+            store.truncate(FACT)
+        return extend_model(store, claims)
+    dim_date = dimensional.build_dim_date(claims)
     fact = dimensional.build_fact(claims, store.read("dim_facility"), dim_date,
-                                  store.read("dim_operator"), flag_duplicates=flag_duplicates)
-    if store_fact:
-        store.replace("fact_subsidy_claims", fact, partition_by=("date_key",))
-        fact = store.read("fact_subsidy_claims")
+                                  store.read("dim_operator"))
     return Model(store, dim_date, store.read("dim_operator"), store.read("dim_facility"), fact)
 
 
-def _model(spark: SparkSession, tables_dir: str, store_fact: bool = True,
-           flag_duplicates: bool = True) -> Model:
+def extend_model(store: TableStore, claims: DataFrame) -> Model:
+    """Bring the stored fact and month dimension up to date with grown claims.
+
+    Months whose claims outnumber their fact rows are built anew, duplicate flags
+    included, and replace their partitions; other months are neither read whole nor
+    written. A run that stopped halfway is completed by the next one.
+    """
+    store.replace("dim_date", dimensional.build_dim_date(claims))
+    months = claims.groupBy(_month_id("claim_month").alias("_id")).agg(F.count("*").alias("_claims"))
+    if store.exists(FACT):
+        known = store.read(FACT).groupBy(_fact_month_id().alias("_id")).agg(F.count("*").alias("_rows"))
+        months = months.join(known, "_id", "left").where(~F.col("_claims").eqNullSafe(F.col("_rows")))
+    # One value per calendar month, so the list is small on the driver.
+    stale = [r["_id"] for r in months.select("_id").collect()]
+    if stale or not store.exists(FACT):
+        fact = dimensional.build_fact(claims.where(_month_id("claim_month").isin(stale)),
+                                      store.read("dim_facility"), store.read("dim_date"),
+                                      store.read("dim_operator"))
+        store.append(FACT, fact.withColumn("month_id", _fact_month_id()).hint("rebalance", "month_id"),
+                     load_id_col="month_id")
+    return Model(store, store.read("dim_date"), store.read("dim_operator"),
+                 store.read("dim_facility"), store.read(FACT))
+
+
+def _model(spark: SparkSession, tables_dir: str, store_fact: bool = True) -> Model:
     t = Tables(spark, tables_dir)
     return build_model(spark, t.subsidy_claims, t.operators, t.facilities, t.operator_changes,
-                       store_fact=store_fact, flag_duplicates=flag_duplicates)
+                       store_fact=store_fact)
+
+
+def _usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim sums with the operator version in force, straight from the raw tables."""
+    t = Tables(spark, tables_dir)
+    return licence_reports.versioned_claims(
+        t.subsidy_claims, t.facilities, dimensional.operator_versions(t.operators, t.operator_changes))
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,26 +210,52 @@ def flagged_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def limit_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operator and month: the capacity in force and the children claimed."""
-    m = _model(spark, tables_dir, store_fact=False, flag_duplicates=False)
-    return dimensional.limit_in_force(m.fact, m.dim_operator, m.dim_date)
+    return licence_reports.limit_in_force(_usage(spark, tables_dir))
 
 
 def _publish(df: DataFrame, view: str) -> DataFrame:
+    """Publish a report as a view that computes it from the source tables on each read."""
     df.createOrReplaceTempView(view)
     return df
 
 
 def capacity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persistent breaches against the limit in force; also published as view ``capacity_audit``."""
-    m = _model(spark, tables_dir, store_fact=False, flag_duplicates=False)
-    return _publish(dimensional.capacity_audit(m.fact, m.dim_operator, m.dim_date),
-                    "capacity_audit")
+    return _publish(licence_reports.capacity_audit(_usage(spark, tables_dir)), "capacity_audit")
 
 
 def funding_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved funding by cleaned region; also published as view ``funding_by_region``."""
-    m = _model(spark, tables_dir, store_fact=False, flag_duplicates=False)
-    return _publish(dimensional.funding_by_region(m.fact, m.dim_operator), "funding_by_region")
+    return _publish(licence_reports.funding_by_region(_usage(spark, tables_dir)), "funding_by_region")
+
+
+def expired_licence_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subsidies claimed for months that began with the operator's licence expired."""
+    return licence_reports.expired_licence_claims(_usage(spark, tables_dir))
+
+
+def breach_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly breach trend by region and operator type, stored as a table for many readers."""
+    store = TableStore(spark, new_run_dir(spark, "breach-dashboard"))
+    store.replace("breach_dashboard", licence_reports.breach_dashboard(_usage(spark, tables_dir)))
+    return store.read("breach_dashboard")
+
+
+def build_enrollment_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment fact on the dimensions of the claims fact, stored by month.
+
+    Months that only enrollment has enter the month dimension, and the age bands
+    get a dimension with their official rates.
+    """
+    t = Tables(spark, tables_dir)
+    store = _applied(spark, tables_dir)[0]
+    store.replace("dim_facility", dimensional.build_dim_facility(t.facilities))
+    store.replace("dim_age_band", dimensional.build_dim_age_band(spark))
+    store.replace("dim_date", dimensional.build_dim_date(t.subsidy_claims.select("claim_month").union(
+        t.enrollment.select("enrollment_month"))))
+    store.replace("fact_enrollment", dimensional.build_enrollment_fact(
+        t.enrollment, store.read("dim_facility"), store.read("dim_operator")), partition_by=("date_key",))
+    return store.read("fact_enrollment")
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,12 +281,12 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, model: Model, claims: DataFrame, operators: DataFrame,
                     facilities: DataFrame, store: TableStore) -> DataFrame:
     """Replace the stored report tables with current results; return their row counts."""
+    usage = licence_reports.versioned_fact(model.fact, model.dim_operator, model.dim_date)
     reports = {
         "breach_summary": audit.breach_summary(
             audit.breach_months(audit.claim_usage(claims, facilities, operators))),
-        "capacity_audit": dimensional.capacity_audit(model.fact, model.dim_operator,
-                                                     model.dim_date),
-        "funding_by_region": dimensional.funding_by_region(model.fact, model.dim_operator),
+        "capacity_audit": licence_reports.capacity_audit(usage),
+        "funding_by_region": licence_reports.funding_by_region(usage),
     }
     out = None
     for name, df in reports.items():
@@ -278,7 +346,11 @@ def full_audit_run(spark: SparkSession, tables_dir: str, store_root: str | None
 
 def monthly_audit_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                           load_time: dt.datetime | None = None) -> DataFrame:
-    """Load new claims files, extend the model and return the refreshed capacity audit."""
+    """Load new claims files, extend the model and return the refreshed capacity audit.
+
+    The first run on a store builds the model. Later runs keep its operators and
+    facilities, and rebuild only the months that gained claims.
+    """
     t = Tables(spark, tables_dir)
     store = open_store(spark, tables_dir, "monthly-refresh",
                        seed=("load_history", "subsidy_claims"), root=store_root)
@@ -287,8 +359,10 @@ def monthly_audit_refresh(spark: SparkSession, tables_dir: str, store_root: str
                              store.read("load_history"))
     load_files(store, todo, lines, load_time, targets=("subsidy_claims",))
     claims = store.read("subsidy_claims")
-    model = build_model(spark, claims, t.operators, t.facilities, t.operator_changes, store)
-    report = dimensional.capacity_audit(model.fact, model.dim_operator, model.dim_date)
-    store.replace("capacity_audit", report)
+    if store.exists(FACT):
+        model = extend_model(store, claims)
+    else:
+        model = build_model(spark, claims, t.operators, t.facilities, t.operator_changes, store)
+    refresh_reports(spark, model, claims, t.operators, t.facilities, store).collect()
     return store.read("capacity_audit").orderBy(
         F.desc_nulls_last("est_excess_value"), "operator_id", "capacity_in_force")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from claimscope.operators import dimensional, loading
+from claimscope.operators import dimensional, licence_reports, loading
 from claimscope.plans import loading_jobs, model_jobs
 from claimscope.sources import TableStore, Tables
 
@@ -44,8 +45,27 @@ def test_monthly_refresh_equals_a_rebuild_and_repeats(spark, sf_medium, scratch)
     claims = t.subsidy_claims.unionByName(new_rows)
     rebuilt = model_jobs.build_model(spark, claims, t.operators, t.facilities,
                                      t.operator_changes, store_fact=False)
-    want = dimensional.capacity_audit(rebuilt.fact, rebuilt.dim_operator,
-                                      rebuilt.dim_date).collect()
+    usage = licence_reports.versioned_fact(rebuilt.fact, rebuilt.dim_operator, rebuilt.dim_date)
+    want = licence_reports.capacity_audit(usage).collect()
     assert refreshed == want
     months = {r["claim_month"] for r in rebuilt.dim_date.collect()}
     assert "2026-01" in months
+    stored = TableStore(spark, scratch).read("fact_subsidy_claims").select(*rebuilt.fact.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rebuilt.fact.collect()))
+
+
+def test_only_months_with_new_claims_are_rewritten(spark, sf_medium, scratch):
+    def files():
+        return {m.name: {f.name for f in m.glob("*.parquet")}
+                for m in Path(scratch, "fact_subsidy_claims").glob("v*/load_id=*")}
+
+    t, store = Tables(spark, sf_medium), TableStore(spark, scratch)
+    late = F.coalesce(F.col("claim_month") == "2025-03", F.lit(False)) & (F.hash("claim_id") % 2 == 0)
+    model_jobs.build_model(spark, t.subsidy_claims.where(~late), t.operators, t.facilities,
+                           t.operator_changes, store)
+    before = files()
+    grown = model_jobs.extend_model(store, t.subsidy_claims)
+    after = files()
+    assert {m for m in after if after[m] != before.get(m)} == {"load_id=2025-03"}
+    whole = dimensional.build_fact(t.subsidy_claims, grown.dim_facility, grown.dim_date, grown.dim_operator)
+    assert sorted(map(str, grown.fact.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))

@@ -25,7 +25,8 @@ ORDERED = ["breach_summary", "persistent_breach_operators", "corroborate_inspect
            "region_normalized_counts", "unassessable_operators", "orphan_facilities",
            "duplicate_claim_rows", "list_landing_files", "recent_query_activity",
            "warehouse_usage_cost", "breach_histogram", "breach_streaks", "late_claims",
-           "claim_status_mix", "inspection_follow_up", "audit_findings_summary"]
+           "claim_status_mix", "inspection_follow_up", "audit_findings_summary",
+           "operator_verdicts", "audit_run_comparison", "expected_subsidy_gap"]
 
 
 @pytest.mark.parametrize("name", ORDERED)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 
-from claimscope.plans import model_jobs
+from claimscope.plans import model_jobs, raw_layer
+from claimscope.sources import RAW_COLUMNS
 from test_dimensional import brute_force_history
 
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?")
@@ -55,7 +57,7 @@ def resolved_claims(tables_dir):
     versions = {}
     for op, start, end, status, cap, current in brute_force_history(
             f"{tables_dir}/operators.parquet", f"{tables_dir}/operator_changes.parquet"):
-        versions.setdefault(op, []).append((start, end, cap))
+        versions.setdefault(op, []).append((start, end, cap, status))
     out = []
     for c in pq.read_table(f"{tables_dir}/subsidy_claims.parquet").to_pylist():
         site = sites.get(c["facility_id"])
@@ -73,7 +75,8 @@ def resolved_claims(tables_dir):
                     "version": (op["operator_id"], version[0][0]),
                     "facility_id": c["facility_id"], "claim_month": c["claim_month"],
                     "children": whole(c["claimed_children"]), "amount": money(c["claim_amount"]),
-                    "status": c["claim_status"]})
+                    "status": c["claim_status"], "type": op["operator_type"],
+                    "licence": version[0][3]})
     return out
 
 
@@ -153,6 +156,75 @@ def test_limit_in_force_matches_brute_force(spark, case):
         (r["operator_id"], r["claim_month"]) for r in got)
 
 
+def test_expired_licence_claims_match_brute_force(spark, case):
+    tables_dir, claims = case
+    groups = {}
+    for c in claims:
+        if (c["licence"] or "").strip(" ").upper() == "EXPIRED":
+            g = groups.setdefault((c["operator_id"], c["claim_month"]), [0, 0, Decimal(0), Decimal(0)])
+            g[0] += 1
+            g[1] += c["children"] or 0
+            g[2] += c["amount"] or 0
+            g[3] += (c["amount"] or 0) if c["status"] == "Approved" else 0
+    want = sorted(((*k, *g) for k, g in groups.items()), key=lambda r: (-r[5], r[0], r[1]))
+    assert want and [tuple(r) for r in model_jobs.expired_licence_claims(spark, tables_dir).collect()] == want
+
+
+def test_breach_dashboard_matches_brute_force(spark, case):
+    tables_dir, claims = case
+    months = {}
+    for c in claims:
+        m = months.setdefault((c["claim_month"], c["operator_id"]), [c["region"], c["type"], c["capacity"], None, Decimal(0)])
+        if c["children"] is not None:
+            m[3] = (m[3] or 0) + c["children"]
+        m[4] += c["amount"] or 0
+    want = {}
+    for (month, _), (region, kind, capacity, children, amount) in months.items():
+        assessed = capacity is not None and children is not None
+        excess = max(children - capacity, 0) if assessed else 0
+        value = Fraction(amount) * excess / children if excess and children else 0
+        for level, r, k in (("all", None, None), ("region", region, None), ("operator_type", None, kind),
+                            ("region_and_type", region, kind)):
+            g = want.setdefault((month, level, r, k), [0, 0, 0, 0, 0, Fraction(0)])
+            for i, x in enumerate((1, assessed, excess > 0, children or 0, excess, value)):
+                g[i] += x
+    got = {tuple(r)[:4]: list(r)[4:] for r in model_jobs.breach_dashboard(spark, tables_dir).collect()}
+    assert got == {k: [*g[:5], cents(g[5])] for k, g in want.items()}
+
+
+def test_enrollment_fact_matches_brute_force(spark, case):
+    tables_dir, _ = case
+    sites = {r["facility_id"]: r["operator_id"] for r in pq.read_table(f"{tables_dir}/facilities.parquet").to_pylist()}
+    site_keys = {r["facility_id"]: r["facility_key"] for r in model_jobs.build_dim_facility(spark, tables_dir).collect()}
+    versions = model_jobs.apply_operator_changes(spark, tables_dir).collect()
+    owned = {}
+    for v in versions:
+        owned.setdefault(v["operator_id"], []).append(v)
+    rows = pq.read_table(f"{tables_dir}/enrollment.parquet").to_pylist()
+    grain = Counter((r["facility_id"], r["enrollment_month"], r["age_band"]) for r in rows)
+    bands = ["infant", "toddler", "preschool", "kindergarten", "school-age"]
+    want = []
+    for r in rows:
+        start, band = month_start(r["enrollment_month"]), (r["age_band"] or "").strip(" ").lower()
+        version = [v["operator_key"] for v in owned.get(sites.get(r["facility_id"]), [])
+                   if start and v["valid_from"] <= start <= v["valid_to"]]
+        want.append((r["enrollment_id"], version[0] if version else None, site_keys.get(r["facility_id"]),
+                     start.year * 100 + start.month if start else None,
+                     bands.index(band) + 1 if band in bands else None, whole(r["enrolled_count"]),
+                     whole(r["subsidized_count"]), grain[r["facility_id"], r["enrollment_month"], r["age_band"]] > 1))
+    got = [tuple(r) for r in model_jobs.build_enrollment_fact(spark, tables_dir).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_raw_layer_is_set_up_anew_each_time(spark, case):
+    tables_dir, _ = case
+    first = raw_layer.create_raw_layer(spark, tables_dir).collect()
+    assert first == raw_layer.create_raw_layer(spark, tables_dir).collect()
+    sizes = {f"raw_{n}": pq.read_metadata(f"{tables_dir}/{n}.parquet").num_rows for n in RAW_COLUMNS}
+    assert {r["table_name"]: r["row_count"] for r in first} == sizes | {raw_layer.NEXT_CLAIMS: 0}
+    assert all(r["defaulted_rows"] == r["row_count"] for r in first)
+
+
 @pytest.mark.parametrize("which", ["sf_medium", "odd"])
 def test_amount_quantiles_within_their_rank_error(spark, request, which):
     from claimscope.plans import profiling_jobs
