@@ -80,16 +80,17 @@ def snapshot_copy_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = {}
     for name, key in SNAPSHOT_TABLES.items():
         source = getattr(tb, name)
+        # Stored before the copy changes, so that the source is really counted twice.
+        copy.replace(f"{name}_before", source.agg(F.count("*").alias("source_rows")))
         copy.replace(name, source)
-        counts[name] = {"source_rows": source, "copy_rows": copy.read(name)}
+        counts[name] = {"copy_rows": copy.read(name)}
         copy.replace(name, history.delete_where(copy.read(name), F.col(key).endswith("7")))
         counts[name].update(copy_rows_after=copy.read(name), source_rows_after=getattr(tb, name))
     out = None
     for name, frames in counts.items():
-        row = frames["source_rows"].agg(F.count("*").alias("source_rows")).select(
+        row = copy.read(f"{name}_before").select(
             F.lit(name).alias("table_name"), "source_rows",
-            *[df.agg(F.count("*")).scalar().alias(label)
-              for label, df in frames.items() if label != "source_rows"])
+            *[df.agg(F.count("*")).scalar().alias(label) for label, df in frames.items()])
         out = row if out is None else out.unionByName(row)
     return out
 

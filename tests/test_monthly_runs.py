@@ -69,3 +69,15 @@ def test_only_months_with_new_claims_are_rewritten(spark, sf_medium, scratch):
     assert {m for m in after if after[m] != before.get(m)} == {"load_id=2025-03"}
     whole = dimensional.build_fact(t.subsidy_claims, grown.dim_facility, grown.dim_date, grown.dim_operator)
     assert sorted(map(str, grown.fact.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_loads_go_on_from_the_store_of_the_last_run(spark, sf_small, scratch):
+    loaded = loading_jobs.ingest_landing_files(spark, sf_small, T, scratch).count()
+    assert loaded > 0
+    assert loading_jobs.ingest_landing_files(spark, sf_small, T, scratch).count() == 0
+    store = TableStore(spark, scratch)
+    sizes = [store.read("subsidy_claims").count()]
+    for _ in range(2):
+        loading_jobs.force_reload_files(spark, sf_small, T, scratch)
+        sizes.append(store.read("subsidy_claims").count())
+    assert sizes[1] > sizes[0] and sizes[2] - sizes[1] == sizes[1] - sizes[0]
