@@ -1,9 +1,13 @@
 """Licence notices in documents, by likeness to templates.
 
-Each line and each paragraph of a text is reduced to lower-case words and compared with licence
-templates by the Dice coefficient of their word pairs: twice the shared pairs over all pairs. Two
-texts can't reach a given coefficient if their sizes differ too much, so each passage is compared
-only with the templates whose size is close enough.
+A text is reduced to lower-case words, and its passages are compared with licence templates by the
+Dice coefficient of their word pairs: twice the shared pairs over all pairs. Passages are lines,
+paragraphs, the whole text, and windows of words that begin and end anywhere, so that a notice is
+found inside a longer line or across line breaks. A window shorter than the template counts as long
+as the template: else the opening words that licences have in common would be enough.
+
+A text that lacks too many of a template's pairs can't hold a passage like it. Most texts are settled
+by that count alone.
 
 A null text or one without words has no licences. Repeated documents are judged alike.
 """
@@ -13,7 +17,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -21,6 +28,7 @@ from pyspark.sql import types as T
 from claimscope.llm.tasks import map_batches
 
 LIKENESS = 0.75
+WORD = re.compile(r"[^\W_]+")
 
 # Common notices, by SPDX identifier.
 TEMPLATES = (
@@ -42,10 +50,19 @@ MATCHES = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.
                                     T.StructField("passage", T.StringType())]))
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, each character in its place; only the dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
+def words(text: str) -> list[str]:
+    return WORD.findall(lowered(text))
+
+
 def pairs(text: str) -> Counter:
     """Neighbouring words of the normalised text, with their counts."""
-    words = re.findall(r"[^\W_]+", text.lower())
-    return Counter(zip(words, words[1:]))
+    found = words(text)
+    return Counter(zip(found, found[1:]))
 
 
 def dice(a: Counter, b: Counter) -> float:
@@ -54,33 +71,108 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / total if total else 0.0
 
 
+class Match(NamedTuple):
+    excess: float  # how far the likeness is above the limit, times the pairs compared
+    likeness: float
+    license: str
+    first: int  # words of the text, from the first to the last
+    last: int
+
+
 class Templates:
-    """Templates by number of word pairs."""
+    """Templates by the word pairs that they hold."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, likeness: float = LIKENESS):
         self.likeness = likeness
         self.all = [(name, pairs(text)) for name, text in templates]
-        sizes = [bag.total() for _, bag in self.all]
-        span = (2 - likeness) / likeness
-        self.near = {n: [t for t, size in zip(self.all, sizes) if size <= n * span and n <= size * span]
-                     for n in range(1, int(max(sizes) * span) + 2)}
+        self.sizes = np.array([bag.total() for _, bag in self.all])
+        self.words = {w: i for i, w in enumerate(sorted({w for _, bag in self.all for pair in bag for w in pair}), 1)}
+        known = sorted({self._code(*pair) for _, bag in self.all for pair in bag})
+        self.codes = np.array(known, np.int64)
+        self.counts = np.zeros((len(known), len(self.all)), np.int32)
+        for t, (_, bag) in enumerate(self.all):
+            self.counts[np.searchsorted(self.codes, [self._code(*pair) for pair in bag]), t] = list(bag.values())
+
+    def _code(self, a: str, b: str) -> int:
+        return self.words[a] << 32 | self.words[b]
 
     def best(self, passage: str) -> tuple[str, float] | None:
         """The most similar template, the first of equals, if it is similar enough."""
-        bag = pairs(passage)
-        scores = [(dice(bag, template), name) for name, template in self.near.get(bag.total(), ())]
+        bag, span = pairs(passage), (2 - self.likeness) / self.likeness
+        n = bag.total()
+        scores = [(dice(bag, template), name) for (name, template), size in zip(self.all, self.sizes.tolist())
+                  if size <= n * span and n <= size * span]
         score, name = max(scores, key=lambda s: s[0], default=(0.0, ""))
         return (name, score) if score >= self.likeness else None
 
-    def scan(self, text: str | None) -> list[dict]:
-        """Every line and every paragraph of several lines that resembles a template, in text order."""
-        found = []
-        for paragraph in re.split(r"\n\s*\n", text or ""):
+    def _windows(self, t: int, slots: np.ndarray, places: np.ndarray) -> Iterator[Match]:
+        """The best window from each place where one that resembles template ``t`` can begin.
+
+        ``slots`` and ``places`` tell which known pairs stand where in the text.
+        """
+        size, limit = int(self.sizes[t]), self.likeness
+        counts = self.counts[slots, t]
+        slots, places, counts = slots[counts > 0], places[counts > 0], counts[counts > 0]
+        # A pair counts as often as the template has it: not if so many of its kind stand before it in the window.
+        order, n = np.argsort(slots, kind="stable"), np.arange(len(slots))
+        rank = n - np.searchsorted(slots[order], slots[order])
+        full = np.full(len(slots), -1)
+        many = rank >= counts[order]
+        full[order[many]] = order[n[many] - counts[order][many]]
+        # Starts that reach the limit even if every pair counts.
+        gain = 2 * n - limit * places
+        reach = np.maximum.accumulate(gain[::-1])[::-1] - gain + 2 - limit * (size + 1)
+        ends = np.searchsorted(places, places + int(size * (2 - limit) / limit), "right")
+        for k in np.flatnonzero(reach > -1e-6).tolist():
+            shared = np.cumsum(full[k:ends[k]] < k)
+            total = size + np.maximum(places[k:ends[k]] - places[k] + 1, size)
+            excess = 2 * shared - limit * total
+            j = int(excess.argmax())
+            if (likeness := 2 * int(shared[j]) / int(total[j])) >= limit:
+                yield Match(float(excess[j]), likeness, self.all[t][0], int(places[k]), int(places[k + j]) + 1)
+
+    def _passages(self, text: str) -> Iterator[Match]:
+        """Lines, paragraphs and the whole text, where they resemble a template."""
+        at = 0
+        paragraphs = re.split(r"\n\s*\n", text)
+        for paragraph in paragraphs:
+            first = at
             lines = paragraph.split("\n")
-            for passage in [*lines, *([paragraph] if len(lines) > 1 else [])]:
-                if match := self.best(passage):
-                    found.append({"license": match[0], "likeness": match[1], "passage": passage})
-        return found
+            for line in lines:
+                n = len(words(line))
+                yield from self._whole(line, at, n)
+                at += n
+            if len(lines) > 1:
+                yield from self._whole(paragraph, first, at - first)
+        if len(paragraphs) > 1:
+            yield from self._whole(text, 0, at)
+
+    def _whole(self, passage: str, first: int, n: int) -> Iterator[Match]:
+        if n > 1 and (match := self.best(passage)):
+            yield Match((match[1] - self.likeness) * 2 * (n - 1), match[1], match[0], first, first + n - 1)
+
+    def scan(self, text: str | None) -> list[dict]:
+        """Every passage that resembles a template, in text order; of overlapping ones the one that fits best."""
+        numbers = np.fromiter(map(self.words.get, words(text or ""), repeat(0)), np.int64)
+        places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+        codes = numbers[places] << 32 | numbers[places + 1]
+        slots = np.searchsorted(self.codes, codes)
+        known = self.codes[np.minimum(slots, len(self.codes) - 1)] == codes
+        slots, places = slots[known], places[known]
+        there, times = np.unique(slots, return_counts=True)
+        shared = np.minimum(times[:, None], self.counts[there]).sum(0)
+        likely = np.flatnonzero((shared > 0) & (2 * shared >= self.likeness * (self.sizes + shared) - 1e-6))
+        if not len(likely):
+            return []
+        matches = [*self._passages(text), *(m for t in likely.tolist() for m in self._windows(t, slots, places))]
+        taken, chosen = np.zeros(len(numbers), bool), []
+        for match in sorted(matches, key=lambda m: (-m.excess, m.first)):
+            if not taken[match.first:match.last + 1].any():
+                taken[match.first:match.last + 1] = True
+                chosen.append(match)
+        spans = [m.span() for m in WORD.finditer(lowered(text))] if chosen else []
+        return [{"license": m.license, "likeness": m.likeness, "passage": text[spans[m.first][0]:spans[m.last][1]]}
+                for m in sorted(chosen, key=lambda m: m.first)]
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:

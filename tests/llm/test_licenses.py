@@ -15,3 +15,15 @@ def test_notices_are_found_and_pruning_loses_none(spark):
             part = " ".join(text.split()[:cut])
             best = max(dice(pairs(part), pairs(t)) for _, t in TEMPLATES)
             assert (known.best(part) is not None) == (best >= known.likeness)
+
+
+def test_notices_are_found_wherever_they_stand():
+    known = Templates()
+    for before, notice, after in (
+            ("We thank all of our readers for their help. ", "Released under the MIT License", "."),
+            ("word " * 500, "Licensed under the\nApache License,\n\nVersion 2.0", " word" * 500),
+            ("İİ and more, ", "licensed under CC BY-SA 4.0", ", as ever")):
+        found = known.scan(before + notice + after)
+        assert [(m["likeness"], m["passage"]) for m in found] == [(1.0, notice)]
+    assert len(known.scan("Released under the MIT License. " * 3)) == 3
+    assert known.scan("It was licensed under the Apache License, Version 1.1, at first.") == []
