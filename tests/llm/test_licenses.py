@@ -1,6 +1,8 @@
 """Licence notices in made-up texts."""
 
-from claimscope.llm.licenses import TEMPLATES, Templates, dice, find_licenses, pairs
+import textwrap
+
+from claimscope.llm.licenses import FULL_TEXTS, TEMPLATES, Templates, dice, find_licenses, pairs
 
 
 def test_notices_are_found_and_pruning_loses_none(spark):
@@ -27,3 +29,38 @@ def test_notices_are_found_wherever_they_stand():
         assert [(m["likeness"], m["passage"]) for m in found] == [(1.0, notice)]
     assert len(known.scan("Released under the MIT License. " * 3)) == 3
     assert known.scan("It was licensed under the Apache License, Version 1.1, at first.") == []
+
+
+def test_genuine_licences_are_found_wrapped_and_on_one_line():
+    known = Templates(TEMPLATES + FULL_TEXTS)
+    headers = [(name, text) for name, text in TEMPLATES if len(text.split()) > 30]
+    mit = dict(FULL_TEXTS)["MIT"]
+    for name, text in [*FULL_TEXTS, *headers, ("MIT", mit.split("\n\n")[0])]:
+        titled = f"About this work\n\nCopyright (c) 2020 Some Author\n\n{text}"
+        wrapped = "\n\n".join(textwrap.fill(part, 60) for part in titled.split("\n\n"))
+        for copy in (wrapped, " ".join(titled.split())):
+            assert [m["license"] for m in known.scan(f"{copy}\n\nThe work begins here.")] == [name]
+            assert [m["license"] for m in known.scan(f"Words before. {copy} Words after.")] == [name]
+
+
+def test_usual_wordings_that_differ_from_the_templates():
+    known = Templates(TEMPLATES + FULL_TEXTS)
+    gpl = """ * This file is part of Foo.
+ *
+ * Foo is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * Foo is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with Foo.  If not, see <http://www.gnu.org/licenses/>."""
+    bsd = dict(FULL_TEXTS)["BSD-3-Clause"].replace("the copyright holder nor", "the University nor").replace(
+        "COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS AND CONTRIBUTORS")
+    for name, text in (("GPL-3.0", gpl), ("BSD-3-Clause", bsd)):
+        assert [m["license"] for m in known.scan(text)] == [name]
+        assert [m["license"] for m in known.scan(" ".join(text.replace(" * ", " ").split()))] == [name]
