@@ -184,6 +184,14 @@ def test_main_text_on_held_out_pages():
     assert main_text.main_texts(model, [[], blocks("<p")]) == ["", main_text.main_texts(model, [blocks("<p")])[0]]
 
 
+@pytest.mark.parametrize("icon", ["<svg-icon name='menu'></svg-icon>", "<template-card></template-card>", "<object-view/>",
+                                  "<svg/>", "<svg class='a>b' viewBox=\"0 0 1 1\" />", "<SVG\n/>",
+                                  "<svg><path d='M0'/>no</svg>", "<script src='a'/>no</script>", "<style>no</style>"])
+def test_text_after_icons_is_kept(icon):
+    page = f"<body><header>{icon}</header><article><p>The text.</p><svg width='1'><text>no</text></svg><p>More.</p></article>"
+    assert [b.text for b in blocks(page)] == ["The text.", "More."]
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string, item_id string, quality int")
     assert near_duplicates.near_duplicates(none).count() == 0
