@@ -26,7 +26,7 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]  # of the elements around it, outermost first: names, and words of class, id and role
+    path: tuple[tuple[str, ...], ...]  # of the elements around it, outermost first: each one's name, classes, id and role
     text: str
     linked: int  # characters inside links
 
@@ -44,7 +44,7 @@ def blocks(html: str) -> list[Block]:
     def flush() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            found.append(Block(tuple(w for tag, names in stack if tag not in INLINE for w in (tag, *names)), text, linked))
+            found.append(Block(tuple((tag, *names) for tag, names in stack if tag not in INLINE), text, linked))
         parts.clear()
         linked = 0
 
@@ -73,7 +73,9 @@ def blocks(html: str) -> list[Block]:
                 while stack and (stack[-1][0] in INLINE and any(t == "p" for t, _ in stack) or stack[-1][0] == "p"
                                  or stack[-1][0] in SELF_CLOSING.get(tag, ())):
                     stack.pop()
-            names = tuple(w for m in _NAMES.findall(token["attributes"]) for w in re.split(r"[\W_]+", "".join(m).lower()) if w)
+            # Classes of the whole page tell nothing about one block.
+            names = () if tag in ("html", "body") else tuple(
+                name for m in _NAMES.findall(token["attributes"]) for name in "".join(m).lower().split())
             stack.append((tag, names))
     read(html[at:])
     flush()

@@ -14,7 +14,10 @@ A null or empty page has an empty text. Pages are judged one by one, so repeated
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import takewhile
 from zlib import crc32
 
 import numpy as np
@@ -37,6 +40,7 @@ MAIN = frozenset("article main content post entry story articlebody".split())
 ASIDE = frozenset("""head title nav navigation menu header masthead footer aside sidebar cookie cookies consent notice
     banner ad ads advert advertisement sponsored promo form search login newsletter subscribe share social related
     breadcrumb breadcrumbs comment comments reply replies disqus dialog alert pagination widget toolbar""".split())
+BESIDE = frozenset("has with no without".split())
 
 # Layouts for rebuilt pages: paths around main text, and around each kind of other text.
 MAIN_PATHS = (("article",), ("main",), ("main", "article"), ("div", "content"), ("div", "post"), ("div", "entry", "content"),
@@ -53,11 +57,21 @@ def _slot(word: str, slots: int) -> int:
     return crc32(word.encode("utf-8", "surrogatepass")) % slots
 
 
+@lru_cache(1 << 14)
+def name_words(name: str) -> tuple[str, ...]:
+    """Words of an element's name, class, id or role, up to one that tells what else the page has, as in ``has-sidebar``."""
+    return tuple(takewhile(lambda w: w not in BESIDE, filter(None, re.split(r"[\W_]+", name))))
+
+
+@lru_cache(1 << 12)
+def _path_slots(path: tuple[tuple[str, ...], ...]) -> list[int]:
+    return [_slot(word, PATH_SLOTS) for word in {w for element in path for name in element for w in name_words(name)}]
+
+
 def vector(block: Block) -> np.ndarray:
     """A block's input to the labeller."""
     out = np.zeros(PATH_SLOTS + WORD_SLOTS + 3, np.float32)
-    for word in set(block.path):
-        out[_slot(word, PATH_SLOTS)] = 1
+    out[_path_slots(block.path)] = 1
     words = block.text.split()
     counts = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS)
     out[PATH_SLOTS:-3] = np.sqrt(counts / max(1, len(words)))
@@ -66,9 +80,21 @@ def vector(block: Block) -> np.ndarray:
 
 
 def marked(block: Block) -> bool | None:
-    """Whether the page marks the block as main text; None where it marks nothing."""
-    names = set(block.path)
-    return False if names & ASIDE else True if names & MAIN else None
+    """Whether the page marks the block as main text; None where it marks nothing.
+
+    The innermost element that marks anything decides, as layouts name the parts they hold: an article may stand in a
+    ``content-sidebar-wrap``. But all of an element named by such a word alone, as ``aside`` or ``sidebar``, is that part.
+    """
+    label = None
+    for tag, *names in block.path:
+        if tag != "form" and tag in ASIDE or not ASIDE.isdisjoint(names):  # some pages are one form
+            return False
+        words = {w for name in (tag, *names) for w in name_words(name)}
+        if tag != "main" and words & ASIDE:
+            label = False
+        elif words & MAIN:
+            label = True
+    return label
 
 
 class Labeller:
@@ -150,10 +176,10 @@ def _rebuilt(page: list[tuple[Block, bool]], rng: np.random.Generator, spare: li
             for _ in range(rng.integers(1, 6)):
                 words = pick(spare).split()
                 few = " ".join(words[:rng.integers(1, 60 if "comment" in " ".join(path) else 12)])
-                found.append((Block(path, few, len(few) * int("li" in path and "comments" not in path)), False))
+                found.append((Block((path,), few, len(few) * int("li" in path and "comments" not in path)), False))
         return found
     path = pick(MAIN_PATHS)
-    main = [(Block(("html", "body", *path, b.path[-1]), b.text, b.linked), True) for b, y in page if y]
+    main = [(Block((("html", "body", *path), b.path[-1]), b.text, b.linked), True) for b, y in page if y]
     return [*around(BEFORE_PATHS), *main, *around(AFTER_PATHS)]
 
 
@@ -164,7 +190,7 @@ def train(pages: list[str], steps: int = 300, batch: int = 24, rate: float = 0.0
     labelled = [page for page in labelled if page]
     spare = [b.text for page in labelled for b, _ in page] or ["menu"]
     if not any(y for page in labelled for _, y in page):  # nothing marked: learn from the layouts alone
-        labelled += [[(Block(("html", "body", "article", "p"), text, 0), True)] for text in spare]
+        labelled += [[(Block((("html", "body", "article", "p"),), text, 0), True)] for text in spare]
     cases = []
     for page in [*labelled, *(_rebuilt(page, rng, spare) for page in labelled)]:
         for a in range(0, len(page), TRAIN_BLOCKS):

@@ -184,6 +184,22 @@ def test_main_text_on_held_out_pages():
     assert main_text.main_texts(model, [[], blocks("<p")]) == ["", main_text.main_texts(model, [blocks("<p")])[0]]
 
 
+@pytest.mark.parametrize("body, wrapper", [
+    ("<body class='has-sidebar'>", "<div>"), ("<body class='sidebar menu-open' id=header>", "<div>"),
+    ("<body>", "<div class='content-sidebar-wrap'>"), ("<body>", "<div id='page' class='layout has-sidebar with_footer'>"),
+    ("<body>", "<form id='page-form'>"), ("<body>", "<div class='sticky-header'>")])
+def test_main_text_in_wrappers_named_after_other_parts(body, wrapper):
+    def page(i: int) -> str:
+        menu = "".join(f"<li><a href=/{k}>{w}</a>" for k, w in enumerate(passage(i, 5).split()))
+        text = "".join(f"<p>{passage(i * 50 + k, 30)}.</p>" for k in range(4))
+        return (f"<html>{body}{wrapper}<nav><ul>{menu}</ul></nav><main class='content has-sidebar'>{text}</main>"
+                f"<div class='sidebar'><div class='content'><p>{passage(i + 7, 25)}</p></div></div><footer>(c) {i}</footer>")
+    assert [main_text.marked(b) for b in blocks(page(1))] == [False] * 5 + [True] * 4 + [False] * 2
+    model = main_text.train([page(i) for i in range(40)])
+    expected = ["\n".join(f"{passage(i * 50 + k, 30)}." for k in range(4)) for i in range(100, 130)]
+    assert main_text.main_texts(model, [blocks(page(i)) for i in range(100, 130)]) == expected
+
+
 @pytest.mark.parametrize("icon", ["<svg-icon name='menu'></svg-icon>", "<template-card></template-card>", "<object-view/>",
                                   "<svg/>", "<svg class='a>b' viewBox=\"0 0 1 1\" />", "<SVG\n/>",
                                   "<svg><path d='M0'/>no</svg>", "<script src='a'/>no</script>", "<style>no</style>"])
