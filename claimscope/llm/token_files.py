@@ -37,6 +37,9 @@ CACHED_WORDS = 700_000
 LONGEST_CACHED = 64
 SIGNS = b".,;:!?"
 LATIN_END = "\u0250"  # letters before it have one form only, so normalising leaves them alone
+# First bytes of the combining marks that letters compose with. Some marks compose with the small letter only, so a word
+# with marks must be normalised before its case is dropped.
+MARKS = (b"\xcc", b"\xcd")
 
 _HEAD = struct.Struct("<4sIQIQ")
 _MAGIC = b"RVB1"
@@ -132,7 +135,10 @@ class WordTokenizer:
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         known = self._known
-        words = text.lower().split()  # ASCII only: case is no matter, and no token spans white space
+        if any(lead in text for lead in MARKS):
+            words = [word if any(lead in word for lead in MARKS) else word.lower() for word in text.split()]
+        else:
+            words = text.lower().split()  # ASCII only: case is no matter, and no token spans white space
         encoded = list(map(known.get, words))
         if None in encoded:
             if len(known) > CACHED_WORDS:

@@ -22,7 +22,9 @@ from claimscope.llm.jobs import tokenizer_file
 from claimscope.llm.suffix_array import suffix_array
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "né", "ту") for b in ("ra", "st", "un", "vel", "x")]
-ODD_TEXTS = [None, "", " \n\t ", "a", "one two three", "a" * 5000, "é日本🙂 " * 80, "\x00 <unk> ▁ </s> <|endoftext|>", "I'll, don't!"]
+ODD_TEXTS = [None, "", " \n\t ", "a", "one two three", "a" * 5000, "é日本🙂 " * 80, "\x00 <unk> ▁ </s> <|endoftext|>", "I'll, don't!",
+             # Capitals whose marks only the small letter composes with, and some that compose in both cases.
+             "H\u0331amza, J\u030c. T\u0308 W\u030a Y\u030a H\u0323\u0331 A\u030a THE\u0301 End CAFÉ"]
 
 
 def passage(seed: int, n: int) -> str:
