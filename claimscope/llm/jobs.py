@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import archives, byte_bpe, decontamination, licenses, main_text, near_duplicates, quality_rules, repeats, sharding, token_files
+from claimscope.llm import (archives, byte_bpe, decontamination, languages, licenses, main_text, near_duplicates, quality_rules, repeats,
+                            sharding, token_files, vector_codes)
 from claimscope.sources.tables import read_table
 from claimscope.sources.workspace import new_run_dir
 
@@ -106,6 +107,25 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_text.extract(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled documents; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = languages.train(languages.sample_passages(docs.where(~held_out)))
+    return languages.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def encode_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every embedding, its error, the error of all embeddings with its label, and the codebooks' digest."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, books = vector_codes.encode(vectors, new_run_dir(spark, "vector-codes"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel())
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("entries", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"))
+
+
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document's notices resemble, with the best likeness."""
     found = licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
