@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
+LONG, PRIME = 512, 2**31 - 1
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,21 +61,44 @@ def _grown(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """1, base, base**2, ... modulo the prime."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < n:
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), PRIME)) % np.uint64(PRIME)])
+    return powers[:n]
+
+
 class Fingerprints:
     """64-bit fingerprints of any span of a sequence, each in constant time.
 
     The sequence holds bytes or 64-bit values. Equal spans have equal fingerprints wherever they
-    stand, also in other sequences.
+    stand, also in other sequences. Sums modulo a power of two are fast, but long spans of certain
+    patterns (Thue-Morse words) collide in them for any base, so spans of LONG and more add a sum
+    modulo a prime.
     """
 
     def __init__(self, sequence: np.ndarray):
-        codes = _CODES[sequence] if sequence.dtype == np.uint8 else sequence
+        self._codes = codes = _CODES[sequence] if sequence.dtype == np.uint8 else sequence
+        self._prime_sums: np.ndarray | None = None
         power, self._inverse = _grown(len(codes))
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * power[:len(codes)], out=self._sums[1:])
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return scramble((self._sums[end] - self._sums[start]) * self._inverse[start])
+        found = scramble((self._sums[end] - self._sums[start]) * self._inverse[start])
+        long = np.flatnonzero(end - start >= LONG)
+        if len(long):
+            found[long] = scramble(found[long] ^ scramble(self._modulo_prime(start[long], end[long])))
+        return found
+
+    def _modulo_prime(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        prime, n = np.uint64(PRIME), len(self._codes)
+        if self._prime_sums is None:
+            self._prime_sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(self._codes % prime * _powers_of(_BASE % PRIME, n) % prime, out=self._prime_sums[1:])
+            self._prime_inverse = _powers_of(pow(_BASE, -1, PRIME), n)
+        return (self._prime_sums[end] - self._prime_sums[start]) % prime * self._prime_inverse[start] % prime
 
 
 def words(flat: np.ndarray, starts: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ from claimscope.llm.tasks import map_batches
 # Splits English contractions, words, numbers and other signs, each with one space before it, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PARTS = 500_000
+CACHED_PARTS = 200_000  # some 200 bytes each, in every Python process
 LONGEST_CACHED = 64
 
 _LETTERS = {b: chr(0x100 + b) for b in range(256)}  # one letter for each byte

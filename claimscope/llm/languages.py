@@ -3,8 +3,8 @@
 Texts are cut into passages of PASSAGE bytes. A bidirectional gated recurrent network reads every
 passage and gives each byte a probability for each language; a document's probability is the mean
 over all its bytes. The network is trained in numpy by backpropagation through time on one passage
-from each document of a bounded sample, SAMPLE_DOCS for each language, so frequent languages don't
-crowd out rare ones. Language codes are taken to be a small vocabulary.
+from each document of a bounded sample, SAMPLE_DOCS for each of LANGUAGES languages, so frequent
+languages don't crowd out rare ones.
 
 A text that is null or has no letter gets the language ``und`` and the score 0, and so do all texts
 if there is nothing to learn from. Equal texts get equal answers. Existing columns ``lang_pred`` and
@@ -29,6 +29,7 @@ UNKNOWN = "und"
 PASSAGE = 192  # bytes that the network reads in one go
 LANES = 2048  # passages read side by side
 SAMPLE_DOCS = 1000  # documents of each language that are learned from, at most
+LANGUAGES = 1000  # languages that are learned, the most frequent ones
 SAMPLE_CHARS = 100  # length of the passage taken from each of them
 UNITS = 8
 
@@ -184,8 +185,12 @@ def sample_passages(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = S
     Documents and passages are chosen by a hash of ``doc_id``, so every run learns from the same ones.
     """
     chosen = F.xxhash64("doc_id")
+    labelled = labelled.where("lang is not null")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    # About four times the wanted documents go on to be ranked, so a frequent language moves few rows.
+    labelled = labelled.join(F.broadcast(counts), "lang").where(F.pmod(chosen, "n") < 4 * docs)
     start = 1 + F.pmod(chosen, F.greatest(F.lit(1), F.length("text") - chars))
-    ranked = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    ranked = (labelled.where(F.col("text").rlike(r"\p{L}"))
               .select("lang", "doc_id", chosen.alias("chosen"), F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("chosen", "doc_id", "text"))))
     rows = ranked.where(F.col("rank") <= docs).select("text", "lang", "rank").collect()

@@ -100,8 +100,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["node", "shingles"])
 
 
-def similar(shared: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
-    """Whether sets of sizes ``a`` and ``b`` with ``shared`` common members are near duplicates."""
+def similar(shared, a, b):
+    """Whether sets of sizes ``a`` and ``b`` with ``shared`` common members are near duplicates.
+
+    Takes numbers, arrays and Spark columns alike.
+    """
     return 100 * shared >= SIMILARITY_PERCENT * (a + b - shared)
 
 
@@ -111,8 +114,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = []
         for x, y in zip(batch.column(2), batch.column(3)):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            keep.append(bool(similar(min(len(x), len(y)), len(x), len(y)))
-                        and bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
+            keep.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -171,13 +173,15 @@ def near_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = map_batches(docs, _describe, "doc_id long, n_shingles long, class binary, bands array<long>").checkpoint()
     classes = (described.where("class is not null").groupBy("class")
-               .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    held = classes.where("node is not null").select("node", F.explode("bands").alias("bucket"))
+               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+    held = classes.where("node is not null").select("node", "size", F.explode("bands").alias("bucket"))
     stars = (held.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(
-        F.struct(F.xxhash64("bucket", "node").alias("draw"), "node")).alias("centre")).where("n > 1"))
-    members = held.join(stars.select("bucket", F.col("centre.node").alias("centre")), "bucket").checkpoint()
-    pairs = members.where("node <> centre").select(F.least("node", "centre").alias("a"),
-                                                   F.greatest("node", "centre").alias("b")).distinct()
+        F.struct(F.xxhash64("bucket", "node").alias("draw"), "node", "size")).alias("centre")).where("n > 1"))
+    members = held.join(stars.select("bucket", "centre"), "bucket").checkpoint()
+    # Sets too unlike in size can't overlap enough, so only the others are fetched.
+    size, other = F.col("size"), F.col("centre.size")
+    pairs = (members.where("node <> centre.node").where(similar(F.least(size, other), size, other))
+             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
     wanted = members.select("node").distinct()
     sets = map_batches(docs.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), _sets,
                        "node long, shingles binary").checkpoint()
@@ -185,7 +189,7 @@ def near_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     links = map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set"),
                         _confirm, "a long, b long")
     found = components(links)
-    more = components(_missed(members.drop("centre"), found, sets, block_rows))
+    more = components(_missed(members.select("node", "bucket"), found, sets, block_rows))
     final = (found.unionByName(more).select("node").distinct()
              .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .join(more.select(F.col("node").alias("component"), F.col("component").alias("lower")), "component", "left")

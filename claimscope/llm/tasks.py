@@ -31,6 +31,13 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, stage: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: StructType | str) -> DataFrame:
-    """Run ``stage`` over the Arrow batches of every partition."""
+    """Run ``stage`` over the Arrow batches of every partition.
+
+    Python processes outlive their tasks, so each gives the memory of its batches back at the end.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from stage(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(stage, schema)
+    return df.mapInArrow(run, schema)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from claimscope.llm import (archives, byte_bpe, decontamination, main_text, near_duplicates, quality_rules, repeats,
                             sharding, token_files)
+from claimscope.llm.blocks import Fingerprints
 from claimscope.llm.html_blocks import blocks
 from claimscope.llm.jobs import tokenizer_file
 from claimscope.llm.suffix_array import suffix_array
@@ -219,3 +220,13 @@ def test_empty_tables(spark, scratch):
     assert main_text.train([]) is not None
     token_files.write_tokens(none, f"{scratch}/none", tokenizer_file("word_bpe_49k.json"), end_id=1)
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_patterned_words_have_different_fingerprints():
+    """Two words of 4,096 letters that sums modulo a power of two can't tell apart."""
+    pattern = [bin(i).count("1") % 2 for i in range(4096)]
+    flat = np.array([97 + b for b in pattern] + [98 - b for b in pattern], np.uint8)
+    a, b = Fingerprints(flat).spans(np.array([0, 4096]), np.array([4096, 8192]))
+    assert a != b
+    again = Fingerprints(np.concatenate([flat[:3], flat])).spans(np.array([3]), np.array([4099]))
+    assert again[0] == a
