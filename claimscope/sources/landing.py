@@ -1,19 +1,22 @@
 """Read a landing folder of CSV files (plain or gzip) as a listing and as numbered lines.
 
 The listing comes from the ``binaryFile`` source without its content column, so
-no file is opened to list it. Lines come from the ``text`` source in whole-file
-mode, split with their 1-based numbers (the header is line 1); ``.gz`` files are
-decompressed by their extension. Both give the same relative ``file_path``, so
-they feed the loaders in ``claimscope.operators.loading`` directly.
-
-Whole-file mode makes each file one task's input, which suits landing batches;
-line numbers need the whole file in order.
+no file is opened to list it. Lines come from the ``text`` source with their
+1-based numbers (the header is line 1); ``.gz`` files are decompressed by their
+extension. Both give the same relative ``file_path``, so they feed the loaders in
+``claimscope.operators.loading`` directly.
+
+Spark reads a large plain file in splits, each by a task of its own. A line's
+number is its place in its split plus the number of lines in the file's earlier
+splits, so no task ever holds a whole file. Gzip files can't be split; they are
+read line by line by one task each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
@@ -38,18 +41,28 @@ def list_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> Da
 
 def read_landing_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of every file under ``folder``: relative path, line number, text."""
-    text = (spark.read.format("text").option("wholetext", "true")
+    text = (spark.read.format("text").option("lineSep", "\n")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(folder))
-    return text.select(_relative(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
-                       F.posexplode(split_lines(F.col("value"))).alias("pos", "line_text")) \
-        .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line_text")
-
-
-def split_lines(content: Column) -> Column:
-    """A file's text as an array of lines; the empty piece after a final newline is dropped."""
-    parts = F.split(content, r"\r?\n", -1)
-    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)) \
-        .otherwise(parts)
+    return number_lines(text.select(
+        _relative(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"), "value"))
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of each file: file_path, line_number, line_text.
+
+    ``text`` holds lines as the ``text`` source reads them (``value``), with their file's path and
+    where their split starts in it (``split_start``). A carriage return at a line's end is dropped.
+    """
+    # Ids rise by one from line to line of a split, as a task reads splits one after another.
+    rows = text.withColumn("_row", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (rows.groupBy("file_path", "split_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))))
+    # One row for each split, so a few bytes for 128 MB of text: small enough to broadcast.
+    return rows.join(F.broadcast(splits), ["file_path", "split_start"]).select(
+        "file_path", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_number"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"))
 
 
 def with_targets(listing: DataFrame, targets: dict[str, str]) -> DataFrame:

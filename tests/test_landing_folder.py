@@ -53,3 +53,30 @@ def test_folder_listing_lines_and_load(spark, scratch):
              .collect()}
     assert stats["2026-02/claims_empty.csv"]["row_parsed"] == 0
     assert store.read("quarantine").count() == 2
+
+
+def test_lines_are_numbered_across_splits(spark, scratch):
+    """Made-up files that Spark reads in many splits, with both kinds of line ends."""
+    folder = local(f"{scratch}/split")
+    os.makedirs(folder)
+    lines = {name: [f"{name}{i}" + "é" * (i % 7) if i % 5 else "" for i in range(n)]
+             for name, n in (("a", 3000), ("b", 1), ("c", 700))}
+    for name, texts in lines.items():
+        end = "\r\n" if name == "c" else "\n"
+        with open(f"{folder}/{name}.csv", "w", newline="") as f:
+            f.write(end.join(texts) + (end if name != "a" else ""))
+    with gzip.open(f"{folder}/d.csv.gz", "wt") as f:
+        f.write("\n".join(lines["c"]) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        read = read_landing_lines(spark, folder)
+        assert read.rdd.getNumPartitions() > 10
+        got = sorted(map(tuple, read.collect()))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    lines["a"] = lines["a"] if lines["a"][-1] else lines["a"][:-1]
+    files = {"a.csv": lines["a"], "b.csv": lines["b"], "c.csv": lines["c"], "d.csv.gz": lines["c"]}
+    assert got == sorted((name, i + 1, text) for name, texts in files.items() for i, text in enumerate(texts))
