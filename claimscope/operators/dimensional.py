@@ -29,7 +29,7 @@ from claimscope.functions import (
     strip_spaces,
     title_words,
 )
-from claimscope.operators.joins import point_in_time_join, skew_join
+from claimscope.operators.joins import point_in_time_join
 from claimscope.sources.tables import RAW_COLUMNS
 from claimscope.sources.workspace import ensure_checkpoint_dir
 
@@ -178,14 +178,16 @@ def _changed_versions(dim: DataFrame, changes: DataFrame,
     return closed.select(*dim.columns), new_versions, rejected
 
 
-def apply_operator_changes(dim: DataFrame, changes: DataFrame,
-                           earliest: dt.date = HISTORY_START) -> tuple[DataFrame, DataFrame]:
+def apply_operator_changes(dim: DataFrame, changes: DataFrame, earliest: dt.date = HISTORY_START,
+                           max_key: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply a batch of licence changes as Type 2 history; returns (dimension, rejected).
 
-    New versions get keys after the greatest one, by operator and start date.
+    New versions get keys after the greatest one, by operator and start date. ``max_key`` gives
+    that key where ``dim`` is only a part of the dimension.
     """
     closed, new_versions, rejected = _changed_versions(dim, changes, earliest)
-    max_key = dim.agg(F.max("operator_key")).scalar()
+    if max_key is None:
+        max_key = dim.agg(F.max("operator_key")).scalar()
     keyed = assign_keys(new_versions, ["operator_id", "valid_from"], "operator_key",
                         F.coalesce(max_key, F.lit(0)))
     return closed.unionByName(keyed.select(*DIM_OPERATOR_COLUMNS)), rejected
@@ -200,6 +202,28 @@ def operator_versions(operators: DataFrame, changes: DataFrame) -> DataFrame:
     return closed.unionByName(new_versions)
 
 
+def keyed_operator_versions(operators: DataFrame, changes: DataFrame | None,
+                            previous: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The operator dimension after all changes, and the rejected changes.
+
+    Versions that ``previous``, an earlier dimension, holds keep their keys. The others get keys
+    after its greatest: first versions by operator, then later ones by operator and start date.
+    """
+    versions, rejected = first_versions(operators), None
+    if changes is not None:
+        closed, new_versions, rejected = _changed_versions(versions, changes, HISTORY_START)
+        versions = closed.unionByName(new_versions)
+    grain = ["operator_id", "valid_from"]
+    versions, start, kept = versions.withColumn("_later", F.col("valid_from") > HISTORY_START), F.lit(0), None
+    if previous is not None:
+        known = previous.select(*grain, "operator_key")
+        kept = versions.join(known, grain).select(*DIM_OPERATOR_COLUMNS)
+        versions = versions.join(known, grain, "left_anti")
+        start = F.coalesce(previous.agg(F.max("operator_key")).scalar(), F.lit(0))
+    fresh = assign_keys(versions, ["_later", *grain], "operator_key", start).select(*DIM_OPERATOR_COLUMNS)
+    return (fresh if kept is None else kept.unionByName(fresh)), rejected
+
+
 def overlapping_versions(dim: DataFrame) -> DataFrame:
     """Pairs of versions of one operator whose validity overlaps (should be empty)."""
     w = Window.partitionBy("operator_id").orderBy("valid_from")
@@ -263,58 +287,42 @@ def upsert_dim_facility(dim: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 # -- fact ---------------------------------------------------------------------------------------
-def duplicate_grain_flag(claims: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Adds ``is_duplicate_grain``: more than one row shares the grain (NULLs group together).
+FACT_COLUMNS = ("claim_id", "operator_key", "facility_key", "date_key", "claimed_children", "claim_amount",
+                "claim_status", "is_duplicate_grain")
+
+
+def _with_grain_keys(rows: DataFrame, month: str, dim_facility: DataFrame, dim_operator: DataFrame,
+                     *more: str) -> DataFrame:
+    """``rows`` with facility and operator key, ``date_key`` and ``is_duplicate_grain``.
 
-    Counts are aggregated per grain (partially on the map side); the few above one
-    are joined back null-safely, which adaptive execution can split for a hot grain value; a
-    window would hold each whole group in one task.
+    All four are worked out once for each facility and month (and ``more``), from a partial aggregation, and
+    joined back null-safely. So the large table is joined once, and only with rows of its own
+    facility-months; adaptive execution splits a facility-month that holds a large share of them.
+    The operator version is the one valid on the first day of the month.
     """
-    counts = claims.groupBy(*grain).agg(F.count("*").alias("_grain_rows")).where("_grain_rows > 1")
-    cond = [claims[g].eqNullSafe(counts[g]) for g in grain]
-    return (claims.join(counts, cond, "left")
-            .select(claims["*"], F.col("_grain_rows").isNotNull().alias("is_duplicate_grain")))
+    grain, first_day = ["facility_id", month, *more], month_start(month)
+    sites = dim_facility.select("facility_id", "facility_key", "operator_id")
+    versions = dim_operator.select("operator_id", "operator_key", "valid_from", "valid_to")
+    keys = (rows.groupBy(*grain).agg((F.count("*") > 1).alias("is_duplicate_grain")).join(sites, "facility_id", "left")
+            .withColumns({"_first_day": first_day, "date_key": F.year(first_day) * 100 + F.month(first_day)}))
+    keys = point_in_time_join(keys, versions, "operator_id", "_first_day").select(
+        *(F.col(c).alias(f"_{i}") for i, c in enumerate(grain)), "facility_key", "operator_key", "date_key",
+        "is_duplicate_grain")
+    same = [rows[c].eqNullSafe(keys[f"_{i}"]) for i, c in enumerate(grain)]
+    return rows.join(keys, same).drop(*(f"_{i}" for i in range(len(grain))))
 
 
-def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_date: DataFrame,
-               dim_operator: DataFrame, hot_share: float = 0.001,
-               hot_min_rows: int = 10_000) -> DataFrame:
+def build_fact(claims: DataFrame, dim_facility: DataFrame, dim_operator: DataFrame) -> DataFrame:
     """One fact row per claim row: typed measures, duplicate flag and three dimension keys.
 
-    Every key is resolved by a left join, so every claim survives. The operator
-    version is the one valid on the first day of the claim month. Facilities and
-    operators holding more than ``hot_share`` of the claims (and over
-    ``hot_min_rows``) are split over several tasks in the joins.
+    Every claim survives; keys that can't be resolved are NULL. The flag is true where more than one
+    claim shares facility and month (NULLs group together).
     """
     typed = claims.select(
         "claim_id", "facility_id", "claim_month", "claim_status",
         read_whole_number("claimed_children").alias("claimed_children"),
-        read_money("claim_amount", 2, 12).alias("claim_amount"),
-        month_start("claim_month").alias("_month_start"))
-    flagged = duplicate_grain_flag(typed, ["facility_id", "claim_month"])
-    fac = dim_facility.select("facility_id", "facility_key",
-                              F.col("operator_id").alias("_site_operator"))
-    dates = dim_date.select("claim_month", "date_key")
-    versions = dim_operator.select(F.col("operator_id").alias("_site_operator"), "operator_key",
-                                   F.col("valid_from").alias("_v_from"),
-                                   F.col("valid_to").alias("_v_to"))
-    # Hot facilities and operators, found from claim counts per facility (a partial
-    # aggregation), so a facility or operator with a large share of the claims is
-    # split over several tasks in the two large joins.
-    per_site = claims.groupBy("facility_id").agg(F.count("*").alias("_rows"))
-    total = claims.agg(F.count("*")).scalar()
-    is_hot = (F.col("_rows") > total * hot_share) & (F.col("_rows") > hot_min_rows)
-    hot_sites = per_site.where(is_hot).select("facility_id")
-    hot_operators = (per_site.join(fac, "facility_id").groupBy("_site_operator")
-                     .agg(F.sum("_rows").alias("_rows"))
-                     .where(is_hot).select("_site_operator"))
-    with_site = skew_join(flagged, fac, ["facility_id"], "left", spread_by=["claim_id"],
-                          hot=hot_sites).join(dates, "claim_month", "left")
-    resolved = point_in_time_join(with_site, versions, "_site_operator", "_month_start",
-                                  "_v_from", "_v_to", spread_by=["claim_id"], hot=hot_operators)
-    return resolved.select("claim_id", "operator_key", "facility_key", "date_key",
-                           "claimed_children", "claim_amount", "claim_status",
-                           "is_duplicate_grain")
+        read_money("claim_amount", 2, 12).alias("claim_amount"))
+    return _with_grain_keys(typed, "claim_month", dim_facility, dim_operator).select(*FACT_COLUMNS)
 
 
 def fact_key_coverage(fact: DataFrame) -> DataFrame:
@@ -358,25 +366,13 @@ def build_enrollment_fact(enrollment: DataFrame, dim_facility: DataFrame,
                           dim_operator: DataFrame) -> DataFrame:
     """One fact row per enrollment row, with the dimension keys of the claims fact.
 
-    Keys are found once per facility and month and joined back, so that no join
-    gathers all rows of a facility or operator. Unresolved keys are NULL.
+    Unresolved keys are NULL.
     """
-    grain = ["facility_id", "enrollment_month"]
-    sites = dim_facility.select("facility_id", "facility_key", "operator_id")
-    versions = dim_operator.select(F.col("operator_id").alias("_owner"), "operator_key",
-                                   "valid_from", "valid_to")
-    first_day = month_start("enrollment_month")
-    keys = enrollment.select(*grain).distinct().join(sites, "facility_id")
-    keys = keys.join(versions, (keys.operator_id == versions._owner)
-                     & first_day.between(F.col("valid_from"), F.col("valid_to")), "left")
-    keys = keys.select(F.col("facility_id").alias("_site"), F.col("enrollment_month").alias("_month"),
-                       "facility_key", "operator_key")
-    flagged = duplicate_grain_flag(enrollment, [*grain, "age_band"])
-    same = (flagged.facility_id == keys._site) & flagged.enrollment_month.eqNullSafe(keys._month)
-    return flagged.join(keys, same, "left").select(
-        "enrollment_id", "operator_key", "facility_key",
-        F.when(first_day.isNotNull(), F.year(first_day) * 100 + F.month(first_day)).alias("date_key"),
-        by_age_band("age_band", range(1, len(AGE_BANDS) + 1)).alias("age_band_key"),
+    typed = enrollment.select(
+        "enrollment_id", "facility_id", "enrollment_month", "age_band",
         read_whole_number("enrolled_count").alias("enrolled_count"),
-        read_whole_number("subsidized_count").alias("subsidized_count"),
-        "is_duplicate_grain")
+        read_whole_number("subsidized_count").alias("subsidized_count"))
+    return _with_grain_keys(typed, "enrollment_month", dim_facility, dim_operator, "age_band").select(
+        "enrollment_id", "operator_key", "facility_key", "date_key",
+        by_age_band("age_band", range(1, len(AGE_BANDS) + 1)).alias("age_band_key"),
+        "enrolled_count", "subsidized_count", "is_duplicate_grain")

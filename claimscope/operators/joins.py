@@ -1,92 +1,20 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
-
-A facility or operator can hold a third of all claims. In a shuffle join all
-rows of a key meet in one task, so such a key would leave one task doing a
-third of the work. ``skew_join`` finds the hot keys of the large side with a
-partial aggregation (at most ``1 / max_share`` keys can qualify, so that list is
-safe to broadcast), spreads each hot key's rows over ``salts`` sub-keys by a
-deterministic hash of the row, and copies only the hot keys' rows of the other
-side once per sub-key. Rows with a NULL key match nothing, so they are spread
-without copies. Cold keys join as usual. Adaptive execution's own skew
-handling remains a second line of defence.
-"""
+"""Joins to the version of a record that was in force at a given day."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-HOT = "_hot"
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], max_share: float = 0.001,
-             min_rows: int = 10_000) -> DataFrame:
-    """Key values holding more than ``max_share`` of the rows and over ``min_rows`` rows.
-
-    NULL keys never match and are not counted. At most ``1 / max_share`` keys qualify.
-    """
-    counts = df.where(_all_present(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = df.agg(F.count("*")).scalar()
-    return counts.where((F.col("_rows") > total * max_share)
-                        & (F.col("_rows") > min_rows)).select(*keys)
-
-
-def _all_present(keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
-
-
-def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-              salts: int = 16, max_share: float = 0.001, min_rows: int = 10_000,
-              spread_by: Sequence[str] = (), condition: Column | None = None,
-              hot: DataFrame | None = None) -> DataFrame:
-    """Join ``big`` to ``small`` on ``keys`` (same names on both sides), splitting hot keys.
-
-    ``spread_by`` names the columns of ``big`` that decide a row's sub-key (a row
-    id keeps it stable across retries); ``condition`` is an extra predicate on
-    the joined columns, as in a range join. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
-    ``hot`` gives the hot key values when they are known from a cheaper input;
-    it must be bounded in size, like the output of ``hot_keys``.
-    """
-    keys = list(keys)
-    if hot is None:
-        hot = hot_keys(big, keys, max_share, min_rows)
-    hot = F.broadcast(hot.select(*keys).distinct().withColumn(HOT, F.lit(True)))
-    spread = F.xxhash64(*[F.col(c) for c in (spread_by or big.columns)])
-    big_salted = (big.join(hot, keys, "left")
-                  .withColumn(SALT, F.when(F.col(HOT) | ~_all_present(keys), F.pmod(spread, F.lit(salts)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop(HOT))
-    copies = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = (small.join(hot, keys, "left")
-                    .withColumn(SALT, F.explode(copies)).drop(HOT))
-    on = [big_salted[k] == small_salted[k] for k in keys] + [big_salted[SALT] == small_salted[SALT]]
-    if condition is not None:
-        on.append(condition)
-    joined = big_salted.join(small_salted, on, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.select(*big.columns)
-    return joined.select(*[big_salted[c] for c in big.columns],
-                         *[small_salted[c] for c in small.columns if c not in keys])
-
 
-def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
-                       valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       how: str = "left", spread_by: Sequence[str] = (),
-                       hot: DataFrame | None = None) -> DataFrame:
-    """Join each fact row to the version of its key valid at ``at`` (inclusive interval).
+def point_in_time_join(rows: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str = "valid_from",
+                       valid_to: str = "valid_to", how: str = "left") -> DataFrame:
+    """Join each row to the version of its key valid at ``at`` (inclusive interval).
 
-    An equi-join on the key with the interval as a residual condition: Spark
-    hashes on the key and checks the few versions per key, so no range join or
-    cartesian product is needed. Versions must not overlap, so a row matches at
-    most one. Hot keys are split as in ``skew_join``.
+    An equi-join on the key with the interval as a further condition: Spark hashes on the key and checks
+    the few versions of each, so no range join is needed. Versions must not overlap, so a row
+    matches one at most. Where many rows share a key and a day, join one row for each pair and
+    join its result back: then a key with a large share of the rows stays small here.
     """
-    in_force = F.col(at).between(F.col(valid_from), F.col(valid_to))
-    return skew_join(facts, versions, [key], how, spread_by=spread_by, condition=in_force,
-                     hot=hot)
+    versions = versions.withColumnRenamed(key, "_versioned")
+    in_force = (F.col(key) == F.col("_versioned")) & F.col(at).between(F.col(valid_from), F.col(valid_to))
+    return rows.join(versions, in_force, how).drop("_versioned")

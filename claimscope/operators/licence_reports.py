@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions import month_start, read_money, read_whole_number, strip_spaces
 from claimscope.operators.audit import pro_rata_excess, to_cents
+from claimscope.operators.joins import point_in_time_join
 
 VERSION_COLUMNS = ("operator_name", "operator_type", "region", "license_status",
                    "licensed_capacity")
@@ -30,9 +31,8 @@ def versioned_claims(claims: DataFrame, facilities: DataFrame, versions: DataFra
                  F.sum(read_money("claim_amount", 2, 12)).alias("amount")))
     owned = (sums.join(facilities.select("facility_id", "operator_id"), "facility_id")
              .withColumn("_first_day", month_start("claim_month")))
-    return (owned.join(versions.select("operator_id", *VERSION_COLUMNS, "valid_from", "valid_to"),
-                       "operator_id")
-            .where(F.col("_first_day").between(F.col("valid_from"), F.col("valid_to")))
+    versions = versions.select("operator_id", *VERSION_COLUMNS, "valid_from", "valid_to")
+    return (point_in_time_join(owned, versions, "operator_id", "_first_day", how="inner")
             .drop("_first_day", "valid_from", "valid_to"))
 
 

@@ -1,9 +1,10 @@
 """Model jobs: build the star schema, keep licence history, and publish the reports.
 
 ``build_model`` writes the dimensions into a table store and reads them back,
-so every reader sees the same keys (and lineage is cut after each table). The
-stored fact has one partition per month, so a monthly run rewrites only the
-months that gained claims. Single reports need no keys and write nothing: they
+so every reader sees the same keys (and lineage is cut after each table). A later
+run on the same store keeps the keys that it finds there. The stored fact has one
+folder for each ``date_key``, so a filter on it skips the other months, and a
+monthly run rewrites only the months that gained claims. Single reports need no keys and write nothing: they
 sum the raw claims and join the operator versions directly.
 """
 
@@ -35,15 +36,21 @@ class Model:
 FACT = "fact_subsidy_claims"
 
 
-def _month_id(month: str) -> Column:
-    """Name of the fact partition of a claim month; all months without a key share one."""
-    return F.when(is_month_key(month), F.col(month)).otherwise("no-month")
+def _date_key(month: str) -> Column:
+    return F.when(is_month_key(month), F.replace(F.col(month), F.lit("-"), F.lit("")).cast("int"))
 
 
-def _fact_month_id() -> Column:
-    """The same name from the fact's month key, YYYYMM."""
-    key = F.col("date_key").cast("string")
-    return F.coalesce(F.concat(F.left(key, F.lit(4)), F.lit("-"), F.right(key, F.lit(2))), F.lit("no-month"))
+def read_fact(spark: SparkSession, store_root: str) -> DataFrame:
+    """The claims fact stored under a model's root folder."""
+    return (spark.read.schema("claim_id string, operator_key long, facility_key long, claimed_children long, "
+                              "claim_amount decimal(12,2), claim_status string, is_duplicate_grain boolean, date_key int")
+            .parquet(f"{store_root}/{FACT}").select(*dimensional.FACT_COLUMNS))
+
+
+def _write_fact(fact: DataFrame, store: TableStore) -> None:
+    """Replace the months that ``fact`` holds; the swap happens when all of them are written."""
+    (fact.hint("rebalance", "date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date_key").parquet(f"{store.root}/{FACT}"))
 
 
 def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
@@ -52,53 +59,58 @@ def build_model(spark: SparkSession, claims: DataFrame, operators: DataFrame,
                 facility_updates: DataFrame | None = None, store_fact: bool = True) -> Model:
     """Write the dimensions (and, by default, the fact) and read them back.
 
-    Dimensions are always stored, because their surrogate keys must stay fixed
-    for every reader. With ``store_fact=False`` the fact is left as a plan over
-    the stored dimensions, for jobs that read it once.
+    Dimensions are always stored, because their surrogate keys must stay fixed for every reader.
+    On the store of an earlier run, known facilities and operator versions keep their keys, and
+    readers see the earlier fact until the new one is complete. With ``store_fact=False`` the fact is
+    left as a plan over the stored dimensions, for jobs that read it once.
     """
     store = store or TableStore(spark, new_run_dir(spark, "model"))
-    store.replace("dim_operator_initial", dimensional.build_dim_operator(operators))
-    dim_operator = store.read("dim_operator_initial")
-    if changes is not None:
-        dim_operator, rejected = dimensional.apply_operator_changes(dim_operator, changes)
+    earlier = {name: store.read(name) if store.exists(name) else None for name in ("dim_operator", "dim_facility")}
+    dim_operator, rejected = dimensional.keyed_operator_versions(operators, changes, earlier["dim_operator"])
+    if rejected is not None:
         store.replace("rejected_changes", rejected)
     store.replace("dim_operator", dim_operator)
-    store.replace("dim_facility", dimensional.build_dim_facility(facilities))
+    if earlier["dim_facility"] is None:
+        store.replace("dim_facility", dimensional.build_dim_facility(facilities))
+    else:
+        store.replace("dim_facility", dimensional.upsert_dim_facility(earlier["dim_facility"], facilities))
     if facility_updates is not None:
         store.replace("dim_facility", dimensional.upsert_dim_facility(
             store.read("dim_facility"), facility_updates))
-    if store_fact:
-        if store.exists(FACT):
-            store.truncate(FACT)
-        return extend_model(store, claims)
-    dim_date = dimensional.build_dim_date(claims)
-    fact = dimensional.build_fact(claims, store.read("dim_facility"), dim_date,
-                                  store.read("dim_operator"))
-    return Model(store, dim_date, store.read("dim_operator"), store.read("dim_facility"), fact)
+    fact = dimensional.build_fact(claims, store.read("dim_facility"), store.read("dim_operator"))
+    if not store_fact:
+        return Model(store, dimensional.build_dim_date(claims), store.read("dim_operator"),
+                     store.read("dim_facility"), fact)
+    store.replace("dim_date", dimensional.build_dim_date(claims))
+    _write_fact(fact, store)
+    return stored_model(store)
+
+
+def stored_model(store: TableStore) -> Model:
+    """The model as stored."""
+    return Model(store, store.read("dim_date"), store.read("dim_operator"), store.read("dim_facility"),
+                 read_fact(store.spark, store.root))
 
 
 def extend_model(store: TableStore, claims: DataFrame) -> Model:
     """Bring the stored fact and month dimension up to date with grown claims.
 
     Months whose claims outnumber their fact rows are built anew, duplicate flags
-    included, and replace their partitions; other months are neither read whole nor
+    included, and replace their folders; other months are neither read whole nor
     written. A run that stopped halfway is completed by the next one.
     """
     store.replace("dim_date", dimensional.build_dim_date(claims))
-    months = claims.groupBy(_month_id("claim_month").alias("_id")).agg(F.count("*").alias("_claims"))
-    if store.exists(FACT):
-        known = store.read(FACT).groupBy(_fact_month_id().alias("_id")).agg(F.count("*").alias("_rows"))
-        months = months.join(known, "_id", "left").where(~F.col("_claims").eqNullSafe(F.col("_rows")))
+    known = read_fact(store.spark, store.root).groupBy("date_key").agg(F.count("*").alias("_rows"))
+    months = claims.groupBy(_date_key("claim_month").alias("_month")).agg(F.count("*").alias("_claims"))
+    months = months.join(known, F.col("_month").eqNullSafe(F.col("date_key")), "left")
     # One value per calendar month, so the list is small on the driver.
-    stale = [r["_id"] for r in months.select("_id").collect()]
-    if stale or not store.exists(FACT):
-        fact = dimensional.build_fact(claims.where(_month_id("claim_month").isin(stale)),
-                                      store.read("dim_facility"), store.read("dim_date"),
-                                      store.read("dim_operator"))
-        store.append(FACT, fact.withColumn("month_id", _fact_month_id()).hint("rebalance", "month_id"),
-                     load_id_col="month_id")
-    return Model(store, store.read("dim_date"), store.read("dim_operator"),
-                 store.read("dim_facility"), store.read(FACT))
+    stale = [r[0] for r in months.where(~F.col("_claims").eqNullSafe(F.col("_rows"))).select("_month").collect()]
+    if stale:
+        month = _date_key("claim_month")
+        grown = month.isin([m for m in stale if m is not None]) | (month.isNull() & F.lit(None in stale))
+        _write_fact(dimensional.build_fact(claims.where(F.coalesce(grown, F.lit(False))), store.read("dim_facility"),
+                                           store.read("dim_operator")), store)
+    return stored_model(store)
 
 
 def _model(spark: SparkSession, tables_dir: str, store_fact: bool = True) -> Model:
@@ -131,9 +143,7 @@ def build_dim_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _applied(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame]:
     t = Tables(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "operator-changes"))
-    store.replace("dim_operator_initial", dimensional.build_dim_operator(t.operators))
-    dim, rejected = dimensional.apply_operator_changes(store.read("dim_operator_initial"),
-                                                       t.operator_changes)
+    dim, rejected = dimensional.keyed_operator_versions(t.operators, t.operator_changes)
     store.replace("rejected_changes", rejected)
     store.replace("dim_operator", dim)
     return store, store.read("dim_operator")
@@ -152,21 +162,30 @@ def operator_history(spark: SparkSession, tables_dir: str, operator_id: str | No
 def replay_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply licence changes one recorded month at a time, each on the previous dimension.
 
-    The dimension is written after every batch (so each batch reads a stored
-    table), and each batch's rejected changes are appended under its month.
-    The driver only sees the list of months, one value per calendar month.
+    A batch reads and writes only the operators that it names: it appends their new histories, and
+    an operator's latest history counts. Rejected changes are appended under their month. The driver
+    only sees the list of months, one value per calendar month, and the greatest key.
     """
     t = Tables(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "replay-changes"))
-    store.replace("dim_operator", dimensional.build_dim_operator(t.operators))
+    first = dimensional.build_dim_operator(t.operators).withColumn("batch", F.lit(""))
+    store.append("operator_histories", first, load_id="first")
     changes = t.operator_changes.withColumn("_batch", F.date_format("recorded_at", "yyyy-MM"))
     months = [r[0] for r in changes.select("_batch").distinct().orderBy("_batch").collect()]
+
+    def latest(histories: DataFrame) -> DataFrame:
+        last = histories.groupBy("operator_id").agg(F.max("batch").alias("batch"))
+        return histories.join(last, ["operator_id", "batch"]).select(*dimensional.DIM_OPERATOR_COLUMNS)
+
     for month in months:
-        batch = changes.where(F.col("_batch") == month).drop("_batch")
-        dim, rejected = dimensional.apply_operator_changes(store.read("dim_operator"), batch)
-        store.replace("dim_operator", dim)
+        batch = changes.where(F.col("_batch").eqNullSafe(month)).drop("_batch")
+        histories = store.read("operator_histories")
+        named = histories.join(batch.select("operator_id").distinct(), "operator_id", "left_semi")
+        dim, rejected = dimensional.apply_operator_changes(
+            latest(named), batch, max_key=histories.agg(F.max("operator_key")).scalar())
+        store.append("operator_histories", dim.withColumn("batch", F.lit(str(month))), load_id=str(month))
         store.append("rejected_changes", rejected, load_id=str(month))
-    return store.read("dim_operator")
+    return latest(store.read("operator_histories"))
 
 
 def build_dim_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +378,7 @@ def monthly_audit_refresh(spark: SparkSession, tables_dir: str, store_root: str
                              store.read("load_history"))
     load_files(store, todo, lines, load_time, targets=("subsidy_claims",))
     claims = store.read("subsidy_claims")
-    if store.exists(FACT):
+    if store.exists("capacity_audit"):  # written last by a first run
         model = extend_model(store, claims)
     else:
         model = build_model(spark, claims, t.operators, t.facilities, t.operator_changes, store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import dimensional
 from claimscope.plans import model_jobs
-from claimscope.sources import Tables
+from claimscope.sources import TableStore, Tables
 
 OPEN = dt.date(9999, 12, 31)
 START = dt.date(2024, 1, 1)
@@ -257,14 +258,47 @@ def test_replay_matches_brute_force(spark, request, which):
                                      f"{tables_dir}/operator_changes.parquet")
 
 
-def test_fact_is_the_same_when_hot_keys_are_split(spark, sf_medium):
+def test_fact_joins_the_claims_once(spark, sf_medium):
+    """Keys and duplicate flag come from one join back to the claims, whoever holds most of them."""
     t = Tables(spark, sf_medium)
-    m = model_jobs.build_model(spark, t.subsidy_claims, t.operators, t.facilities,
-                               t.operator_changes, store_fact=False)
-    plain = dimensional.build_fact(t.subsidy_claims, m.dim_facility, m.dim_date, m.dim_operator)
-    split = dimensional.build_fact(t.subsidy_claims, m.dim_facility, m.dim_date, m.dim_operator,
-                                   hot_share=0.01, hot_min_rows=100)
-    plan = split._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()),
-                                                                  key=str)
+    m = model_jobs.build_model(spark, t.subsidy_claims, t.operators, t.facilities, t.operator_changes, store_fact=False)
+    facilities = {r["facility_id"]: r for r in m.dim_facility.collect()}
+    versions = {}
+    for r in m.dim_operator.collect():
+        versions.setdefault(r["operator_id"], []).append(r)
+    claims = t.subsidy_claims.select("claim_id", "facility_id", "claim_month").collect()
+    grain = Counter((r["facility_id"], r["claim_month"]) for r in claims)
+    want = Counter()
+    for r in claims:
+        site, month = facilities.get(r["facility_id"]), r["claim_month"]
+        day = dt.date(int(month[:4]), int(month[5:]), 1) if month else None
+        key = next((v["operator_key"] for v in versions.get(site and site["operator_id"], [])
+                    if day and v["valid_from"] <= day <= v["valid_to"]), None)
+        want[(r["claim_id"], key, site and site["facility_key"], day and day.year * 100 + day.month,
+              grain[r["facility_id"], month] > 1)] += 1
+    got = m.fact.select("claim_id", "operator_key", "facility_key", "date_key", "is_duplicate_grain")
+    assert Counter(map(tuple, got.collect())) == want
+
+
+def test_later_runs_keep_facility_and_operator_keys(spark, sf_small, scratch):
+    """A new facility and a new operator whose ids sort in the middle take keys after the others."""
+    t, store = Tables(spark, sf_small), TableStore(spark, scratch)
+    build = lambda operators, facilities: model_jobs.build_model(
+        spark, t.subsidy_claims, operators, facilities, t.operator_changes, store)
+    middle = t.operators.orderBy("operator_id").collect()[5]["operator_id"], t.facilities.orderBy("facility_id").collect()[5]["facility_id"]
+    first = build(t.operators.where(F.col("operator_id") != middle[0]), t.facilities.where(F.col("facility_id") != middle[1]))
+    sites = {r["facility_id"]: r["facility_key"] for r in first.dim_facility.collect()}
+    versions = {(r["operator_id"], r["valid_from"]): r["operator_key"] for r in first.dim_operator.collect()}
+    second = build(t.operators, t.facilities)
+    new_sites = {r["facility_id"]: r["facility_key"] for r in second.dim_facility.collect()}
+    new_versions = {(r["operator_id"], r["valid_from"]): r["operator_key"] for r in second.dim_operator.collect()}
+    assert new_sites == sites | {middle[1]: max(sites.values()) + 1}
+    assert {k: v for k, v in new_versions.items() if k[0] != middle[0]} == versions
+    assert min(v for k, v in new_versions.items() if k[0] == middle[0]) == max(versions.values()) + 1
+    assert len(set(new_versions.values())) == len(new_versions)
+
+
+def test_a_filter_on_the_month_skips_the_other_folders(spark, sf_small):
+    fact = model_jobs.build_claims_fact(spark, sf_small).where("date_key = 202503")
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert fact.count() > 0 and "PartitionFilters: [isnotnull(date_key" in plan

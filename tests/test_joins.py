@@ -1,67 +1,20 @@
-"""Skew-safe joins give the same rows as plain joins and spread hot keys."""
+"""The join to the version in force."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import datetime as dt
 
-from claimscope.operators.joins import hot_keys, skew_join
-
-
-def test_skew_join_equals_plain_join_with_a_hot_key(spark):
-    # A third of the rows share key "HOT"; some keys are NULL or have no partner.
-    big = spark.range(0, 30_000).select(
-        F.col("id").alias("row_id"),
-        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
-         .when(F.col("id") % 97 == 0, F.lit(None))
-         .otherwise(F.format_string("K%03d", F.col("id") % 500)).alias("k"))
-    small = spark.createDataFrame([("HOT", 1)] + [(f"K{i:03d}", i) for i in range(0, 480)],
-                                  "k string, v int")
-    assert [r["k"] for r in hot_keys(big, ["k"], 0.01, 100).collect()] == ["HOT"]
-    for how in ("inner", "left"):
-        want = sorted(map(tuple, big.join(small, "k", how).select("row_id", "k", "v").collect()),
-                      key=str)
-        got = sorted(map(tuple, skew_join(big, small, ["k"], how, max_share=0.01, min_rows=100,
-                                          spread_by=["row_id"])
-                         .select("row_id", "k", "v").collect()), key=str)
-        assert got == want
-
-
-def test_hot_rows_spread_over_all_salts(spark):
-    big = spark.range(0, 10_000).select("id", F.lit("HOT").alias("k"))
-    small = spark.createDataFrame([("HOT", 1)], "k string, v int")
-    joined = skew_join(big, small, ["k"], salts=8, min_rows=100, spread_by=["id"])
-    assert joined.count() == 10_000
-    assert joined.where(F.col("v") == 1).count() == 10_000
-    salted = big.withColumn("s", F.pmod(F.xxhash64("id"), F.lit(8)))
-    assert salted.select("s").distinct().count() == 8
-
-
-def test_semi_and_anti_joins_with_a_hot_key(spark):
-    big = spark.range(0, 6_000).select(
-        F.col("id").alias("row_id"),
-        F.when(F.col("id") % 2 == 0, F.lit("HOT")).when(F.col("id") % 7 == 0, F.lit(None))
-         .otherwise(F.format_string("K%02d", F.col("id") % 50)).alias("k"))
-    small = spark.createDataFrame([("HOT",)] + [(f"K{i:02d}",) for i in range(25)], "k string")
-    for how in ("left_semi", "left_anti"):
-        want = sorted(r["row_id"] for r in big.join(small, "k", how).collect())
-        got = sorted(r["row_id"] for r in skew_join(big, small, ["k"], how, max_share=0.01,
-                                                    min_rows=100, spread_by=["row_id"]).collect())
-        assert got == want
+from claimscope.operators.joins import point_in_time_join
 
 
 def test_point_in_time_join_takes_the_version_in_force(spark):
-    import datetime as dt
-
-    from claimscope.operators.joins import point_in_time_join
-
-    facts = spark.createDataFrame(
-        [(1, "A", dt.date(2024, 5, 1)), (2, "A", dt.date(2024, 7, 1)), (3, "A", dt.date(2023, 1, 1)),
-         (4, "B", dt.date(2024, 7, 1)), (5, None, dt.date(2024, 7, 1))],
-        "id int, k string, at date")
-    versions = spark.createDataFrame(
-        [("A", 1, dt.date(2024, 1, 1), dt.date(2024, 6, 14)),
-         ("A", 2, dt.date(2024, 6, 15), dt.date(9999, 12, 31))],
-        "k string, version int, valid_from date, valid_to date")
-    got = sorted((r["id"], r["version"]) for r in
-                 point_in_time_join(facts, versions, "k", "at").collect())
-    assert got == [(1, 1), (2, 2), (3, None), (4, None), (5, None)]
+    day = lambda n: dt.date(2024, 1, n)
+    versions = spark.createDataFrame([("A", day(1), day(9), "old"), ("A", day(10), day(31), "new"), ("B", day(5), day(31), "b")],
+                                     "k string, valid_from date, valid_to date, v string")
+    rows = spark.createDataFrame([(1, "A", day(9)), (2, "A", day(10)), (3, "B", day(4)), (4, "C", day(9)),
+                                  (5, None, day(9)), (6, "A", None)], "id int, k string, at date")
+    got = {r["id"]: r["v"] for r in point_in_time_join(rows, versions, "k", "at").collect()}
+    assert got == {1: "old", 2: "new", 3: None, 4: None, 5: None, 6: None}
+    inner = point_in_time_join(rows, versions, "k", "at", how="inner")
+    assert sorted(r["id"] for r in inner.collect()) == [1, 2] and inner.columns == [
+        "id", "k", "at", "valid_from", "valid_to", "v"]

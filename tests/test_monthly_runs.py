@@ -27,7 +27,7 @@ def test_full_audit_run_twice_on_one_store(spark, sf_medium, scratch):
     loaded = [r for r in loading_jobs.ingest_landing_files(spark, sf_medium, T).collect()
               if r["target_table"] == "subsidy_claims"]
     assert claims == raw + len(loaded)
-    assert store.read("fact_subsidy_claims").count() == claims
+    assert model_jobs.read_fact(spark, scratch).count() == claims
     for report in ("breach_summary", "capacity_audit", "funding_by_region"):
         assert store.exists(report)
 
@@ -50,14 +50,14 @@ def test_monthly_refresh_equals_a_rebuild_and_repeats(spark, sf_medium, scratch)
     assert refreshed == want
     months = {r["claim_month"] for r in rebuilt.dim_date.collect()}
     assert "2026-01" in months
-    stored = TableStore(spark, scratch).read("fact_subsidy_claims").select(*rebuilt.fact.columns)
+    stored = model_jobs.read_fact(spark, scratch).select(*rebuilt.fact.columns)
     assert sorted(map(str, stored.collect())) == sorted(map(str, rebuilt.fact.collect()))
 
 
 def test_only_months_with_new_claims_are_rewritten(spark, sf_medium, scratch):
     def files():
         return {m.name: {f.name for f in m.glob("*.parquet")}
-                for m in Path(scratch, "fact_subsidy_claims").glob("v*/load_id=*")}
+                for m in Path(scratch, "fact_subsidy_claims").glob("date_key=*")}
 
     t, store = Tables(spark, sf_medium), TableStore(spark, scratch)
     late = F.coalesce(F.col("claim_month") == "2025-03", F.lit(False)) & (F.hash("claim_id") % 2 == 0)
@@ -66,8 +66,8 @@ def test_only_months_with_new_claims_are_rewritten(spark, sf_medium, scratch):
     before = files()
     grown = model_jobs.extend_model(store, t.subsidy_claims)
     after = files()
-    assert {m for m in after if after[m] != before.get(m)} == {"load_id=2025-03"}
-    whole = dimensional.build_fact(t.subsidy_claims, grown.dim_facility, grown.dim_date, grown.dim_operator)
+    assert {m for m in after if after[m] != before.get(m)} == {"date_key=202503"}
+    whole = dimensional.build_fact(t.subsidy_claims, grown.dim_facility, grown.dim_operator)
     assert sorted(map(str, grown.fact.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
 
 
