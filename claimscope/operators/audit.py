@@ -41,7 +41,7 @@ HISTOGRAM_BAR = "█"
 
 def _ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """Exact decimal ratio rounded half up; NULL when the denominator is 0 or NULL."""
-    q = F.try_divide(numerator.cast("decimal(18,0)"), denominator.cast("decimal(18,0)"))
+    q = F.try_divide(numerator.cast("decimal(19,0)"), denominator.cast("decimal(19,0)"))
     return F.round(q, places)
 
 
@@ -65,8 +65,8 @@ def facility_month_claims(claims: DataFrame) -> DataFrame:
     per task and key, so the joins that follow move facility-months, not claims.
     """
     return claims.groupBy("facility_id", "claim_month").agg(
-        F.sum(read_whole_number("claimed_children")).alias("children"),
-        F.sum(read_money("claim_amount")).alias("amount"),
+        F.try_sum(read_whole_number("claimed_children")).alias("children"),
+        F.try_sum(read_money("claim_amount")).alias("amount"),
         F.count("*").alias("claim_rows"))
 
 
@@ -74,7 +74,7 @@ def claim_usage(claims: DataFrame, facilities: DataFrame, operators: DataFrame)
     """Children and amounts claimed per operator and month, beside operator attributes.
 
     Claims whose facility or operator does not exist drop out. A NULL month is a
-    month of its own. ``amount`` is the sum of readable claim amounts.
+    month of its own. ``amount`` is the sum of readable claim amounts. A sum beyond its type is NULL.
     """
     sites = facilities.select("facility_id", "operator_id").join(
         operator_attributes(operators), "operator_id")
@@ -82,8 +82,8 @@ def claim_usage(claims: DataFrame, facilities: DataFrame, operators: DataFrame)
     attrs = ["operator_id", "operator_name", "operator_type", "region", "license_status",
              "licensed_capacity_raw", "licensed_capacity"]
     return keyed.groupBy(*attrs, "claim_month").agg(
-        F.sum("children").alias("children_claimed"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("children").alias("children_claimed"),
+        F.try_sum("amount").alias("amount"),
     )
 
 
@@ -217,13 +217,18 @@ def corroboration_grades(suspects: DataFrame, inspections: DataFrame) -> DataFra
 
 
 def pro_rata_excess(amount: Column, children: Column, capacity: Column) -> Column:
-    """Share of a month's amount that pays for children above capacity, kept exact.
+    """Share of a month's amount that pays for children above capacity.
 
-    ``amount * (children - capacity) / children`` in decimals with 18 places;
-    ``to_cents`` rounds sums of it.
+    ``amount * (children - capacity) / children`` in decimals, kept to 14 places; ``to_cents`` rounds
+    sums of it. Where that product has over 19 digits before the point, as after a slip in the number of
+    children, the share is worked out first, to 14 places. Amounts over 22 digits are left out (NULL).
     """
-    numerator = (amount * (children - capacity)).cast("decimal(27,8)")
-    return F.try_divide(numerator, children.cast("decimal(10,0)")).cast("decimal(38,18)")
+    excess = children - capacity
+    exact = F.try_divide(F.try_multiply(amount, excess.cast("decimal(20,0)")).try_cast("decimal(27,8)"),
+                         children.try_cast("decimal(10,0)"))
+    share = F.try_divide(excess.cast("decimal(20,0)"), children.cast("decimal(20,0)")).cast("decimal(15,14)")
+    rough = F.try_multiply(amount.try_cast("decimal(24,2)"), share)
+    return F.coalesce(exact.cast("decimal(38,14)"), rough.try_cast("decimal(38,14)"))
 
 
 def to_cents(total: Column) -> Column:
@@ -243,7 +248,7 @@ def excess_value(breaches: DataFrame, min_periods: int = 3) -> DataFrame:
     return (valued.groupBy("operator_id", "operator_name",
                            F.col("licensed_capacity").alias("capacity"))
             .agg(F.count("*").alias("months_in_breach"),
-                 F.sum("excess_children").alias("total_excess_children"),
+                 F.try_sum("excess_children").alias("total_excess_children"),
                  to_cents(F.sum("value")).alias("est_excess_claim_value"))
             .where(F.col("months_in_breach") >= min_periods)
             .orderBy(F.desc_nulls_last("est_excess_claim_value"), "operator_id"))
@@ -502,7 +507,7 @@ def compare_runs(claims: DataFrame, deletions: DataFrame, facilities: DataFrame,
     marked = claims.join(gone, "claim_id", "left").select(
         "facility_id", "claim_month", read_whole_number("claimed_children").alias("children"),
         read_money("claim_amount").alias("amount"), *[c.alias(name) for name, c in present.items()])
-    sums = [F.sum(F.when(F.col(name), F.col(what))).alias(f"{what}_{name}")
+    sums = [F.try_sum(F.when(F.col(name), F.col(what))).alias(f"{what}_{name}")
             for name in moments for what in ("children", "amount")]
     per_site = marked.groupBy("facility_id", "claim_month").agg(
         *sums, F.count_if(F.col("after") & ~F.col("before")).alias("added"),
@@ -510,7 +515,7 @@ def compare_runs(claims: DataFrame, deletions: DataFrame, facilities: DataFrame,
     totals = [c for c in per_site.columns if c not in ("facility_id", "claim_month")]
     capacity = F.col("licensed_capacity")
     monthly = (per_site.join(facilities.select("facility_id", "operator_id"), "facility_id")
-               .groupBy("operator_id", "claim_month").agg(*[F.sum(c).alias(c) for c in totals])
+               .groupBy("operator_id", "claim_month").agg(*[F.try_sum(c).alias(c) for c in totals])
                .join(operators.select("operator_id", read_whole_number("licensed_capacity")
                                       .alias("licensed_capacity")), "operator_id"))
     results = []

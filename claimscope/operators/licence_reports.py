@@ -27,8 +27,8 @@ def versioned_claims(claims: DataFrame, facilities: DataFrame, versions: DataFra
     """
     sums = (claims.groupBy("facility_id", "claim_month", "claim_status")
             .agg(F.count("*").alias("claims"),
-                 F.sum(read_whole_number("claimed_children")).alias("children"),
-                 F.sum(read_money("claim_amount", 2, 12)).alias("amount")))
+                 F.try_sum(read_whole_number("claimed_children")).alias("children"),
+                 F.try_sum(read_money("claim_amount", 2, 12)).alias("amount")))
     owned = (sums.join(facilities.select("facility_id", "operator_id"), "facility_id")
              .withColumn("_first_day", month_start("claim_month")))
     versions = versions.select("operator_id", *VERSION_COLUMNS, "valid_from", "valid_to")
@@ -40,8 +40,8 @@ def versioned_fact(fact: DataFrame, dim_operator: DataFrame, dim_date: DataFrame
     """The sums of ``versioned_claims`` from the stored fact and its dimensions."""
     sums = (fact.groupBy("operator_key", F.col("facility_key").alias("facility_id"), "date_key",
                          "claim_status")
-            .agg(F.count("*").alias("claims"), F.sum("claimed_children").alias("children"),
-                 F.sum("claim_amount").alias("amount")))
+            .agg(F.count("*").alias("claims"), F.try_sum("claimed_children").alias("children"),
+                 F.try_sum("claim_amount").alias("amount")))
     return (sums.join(dim_operator.select("operator_key", "operator_id", *VERSION_COLUMNS),
                       "operator_key")
             .join(dim_date.select("date_key", "claim_month"), "date_key")
@@ -51,7 +51,7 @@ def versioned_fact(fact: DataFrame, dim_operator: DataFrame, dim_date: DataFrame
 def _operator_months(usage: DataFrame) -> DataFrame:
     """Children and amount per operator and month; one version is in force in each."""
     return (usage.groupBy("operator_id", *VERSION_COLUMNS, "claim_month")
-            .agg(F.sum("children").alias("children"), F.sum("amount").alias("amount")))
+            .agg(F.try_sum("children").alias("children"), F.try_sum("amount").alias("amount")))
 
 
 def limit_in_force(usage: DataFrame) -> DataFrame:
@@ -75,15 +75,15 @@ def capacity_audit(usage: DataFrame, min_periods: int = 3) -> DataFrame:
                              capacity.alias("capacity_in_force"))
             .agg(F.count("*").alias("months_in_breach"),
                  F.max("children").alias("peak_claimed"),
-                 F.sum(F.col("children") - capacity).alias("total_excess_children"),
-                 to_cents(F.sum("value")).alias("est_excess_value"))
+                 F.try_sum(F.col("children") - capacity).alias("total_excess_children"),
+                 to_cents(F.try_sum("value")).alias("est_excess_value"))
             .where(F.col("months_in_breach") >= min_periods)
             .orderBy(F.desc_nulls_last("est_excess_value"), "operator_id", "capacity_in_force"))
 
 
 def funding_by_region(usage: DataFrame) -> DataFrame:
     """Approved claims by cleaned region: operators, facilities, children, funding per child."""
-    total, children = F.sum("amount"), F.sum("children")
+    total, children = F.try_sum("amount"), F.try_sum("children")
     return (usage.where(F.col("claim_status") == "Approved").groupBy("region")
             .agg(F.count_distinct("operator_id").alias("operators"),
                  F.count_distinct("facility_id").alias("facilities"),
@@ -103,10 +103,10 @@ def expired_licence_claims(usage: DataFrame) -> DataFrame:
     approved = F.when(F.col("claim_status") == "Approved", F.col("amount"))
     return (usage.where(F.upper(strip_spaces("license_status")) == "EXPIRED")
             .groupBy("operator_id", "claim_month")
-            .agg(F.sum("claims").alias("claims"),
-                 _or_zero(F.sum("children")).alias("children_claimed"),
-                 _or_zero(F.sum("amount"), "decimal(38,2)").alias("claimed_amount"),
-                 _or_zero(F.sum(approved), "decimal(38,2)").alias("approved_amount"))
+            .agg(F.try_sum("claims").alias("claims"),
+                 _or_zero(F.try_sum("children")).alias("children_claimed"),
+                 _or_zero(F.try_sum("amount"), "decimal(38,2)").alias("claimed_amount"),
+                 _or_zero(F.try_sum(approved), "decimal(38,2)").alias("approved_amount"))
             .orderBy(F.desc("approved_amount"), "operator_id", "claim_month"))
 
 
@@ -133,8 +133,8 @@ def breach_dashboard(usage: DataFrame) -> DataFrame:
                  F.count("*").alias("operators"),
                  F.count_if("assessed").alias("assessed"),
                  F.count_if("in_breach").alias("in_breach"),
-                 _or_zero(F.sum("children")).alias("children_claimed"),
-                 _or_zero(F.sum("excess")).alias("excess_children"),
-                 _or_zero(to_cents(F.sum("value")), "decimal(38,2)").alias("excess_value"))
+                 _or_zero(F.try_sum("children")).alias("children_claimed"),
+                 _or_zero(F.try_sum("excess")).alias("excess_children"),
+                 _or_zero(to_cents(F.try_sum("value")), "decimal(38,2)").alias("excess_value"))
             .select("claim_month", "level", "region", "operator_type", "operators", "assessed",
                     "in_breach", "children_claimed", "excess_children", "excess_value"))

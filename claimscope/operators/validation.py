@@ -27,19 +27,29 @@ def _broken(value: Column, is_ok: Column) -> Column:
     return value.isNotNull() & ~F.coalesce(is_ok, F.lit(False))
 
 
-def claim_rules(required: bool = False) -> list[tuple[str, Column]]:
-    """Rule code and failure condition for each claim column, in reporting order."""
+def _too_large(is_ok: Column, value: Column) -> Column:
+    """Text that is a number by its shape but doesn't fit the type it is read into."""
+    return F.coalesce(is_ok, F.lit(False)) & value.isNull()
+
+
+def claim_rules(required: bool = False, stored: bool = False) -> list[tuple[str, Column]]:
+    """Rule code and failure condition for each claim column, in reporting order.
+
+    ``required`` adds the values that must be there, ``stored`` the numbers that the typed table can't hold.
+    """
     children, amount = F.col("claimed_children"), F.col("claim_amount")
     submitted, month = F.col("submitted_date"), F.col("claim_month")
     rules = [
         ("BAD_CHILDREN", _broken(children, is_whole_number_text(children))),
-        ("BAD_AMOUNT", _broken(amount, is_decimal_text(F.translate(amount, "$,", ""))
-                               & read_money(amount, 2, 12).isNotNull())),
+        ("BAD_AMOUNT", _broken(amount, is_decimal_text(F.translate(amount, "$,", "")))),
         ("BAD_DATE", _broken(submitted, parse_mixed_date(submitted).isNotNull())),
         ("BAD_MONTH", _broken(month, is_month_key(month))),
     ]
     if required:
         rules.append(("MISSING_CHILDREN", children.isNull()))
+    if stored:
+        rules += [("CHILDREN_TOO_LARGE", _too_large(is_whole_number_text(children), read_whole_number(children))),
+                  ("AMOUNT_TOO_LARGE", _too_large(is_decimal_text(F.translate(amount, "$,", "")), read_money(amount, 2, 12)))]
     return rules
 
 
@@ -52,6 +62,8 @@ def enrollment_rules() -> list[tuple[str, Column]]:
         ("BAD_SUBSIDIZED", _broken(subsidized, is_whole_number_text(subsidized))),
         ("BAD_DATE", _broken(created, parse_mixed_date(created).isNotNull())),
         ("BAD_MONTH", _broken(month, is_month_key(month))),
+        ("ENROLLED_TOO_LARGE", _too_large(is_whole_number_text(enrolled), read_whole_number(enrolled))),
+        ("SUBSIDIZED_TOO_LARGE", _too_large(is_whole_number_text(subsidized), read_whole_number(subsidized))),
     ]
 
 
@@ -68,27 +80,43 @@ def failing_claims(claims: DataFrame, required: bool = True) -> DataFrame:
             .select("claim_id", "_source_file", "_loaded_at", "reasons"))
 
 
-def typed_claims(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw claims into (typed rows, failing rows with reasons)."""
-    checked = with_reasons(claims, claim_rules(False))
-    ok = checked.where(F.size("reasons") == 0).select(
-        "claim_id", "facility_id", "claim_month",
-        read_whole_number("claimed_children").alias("claimed_children"),
-        read_money("claim_amount", 2, 12).alias("claim_amount"),
-        parse_mixed_date("submitted_date").alias("submitted_date"),
-        "claim_status", "_source_file", "_loaded_at")
-    failed = checked.where(F.size("reasons") > 0)
-    return ok, failed
-
-
-def typed_enrollment(enrollment: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw enrollment into (typed rows, failing rows with reasons)."""
-    checked = with_reasons(enrollment, enrollment_rules())
-    ok = checked.where(F.size("reasons") == 0).select(
-        "enrollment_id", "facility_id", "enrollment_month", "age_band",
-        read_whole_number("enrolled_count").alias("enrolled_count"),
-        read_whole_number("subsidized_count").alias("subsidized_count"),
-        parse_mixed_date("record_created").alias("record_created"),
-        "_source_file", "_loaded_at")
-    failed = checked.where(F.size("reasons") > 0)
-    return ok, failed
+def _checked(raw: DataFrame, rules: Sequence[tuple[str, Column]], typed: dict[str, Column]) -> DataFrame:
+    """Every raw row once: its typed values where it passes, else the row as it came (``raw``).
+
+    ``outcome`` is ``typed`` or ``failed``, and ``reasons`` lists the broken rules.
+    """
+    passes = F.size("reasons") == 0
+    return with_reasons(raw, rules).select(
+        F.when(passes, "typed").otherwise("failed").alias("outcome"),
+        *(F.when(passes, value).alias(name) for name, value in typed.items()),
+        F.when(~passes, F.struct(*raw.columns)).alias("raw"), "reasons")
+
+
+def check_claims(claims: DataFrame) -> DataFrame:
+    """Raw claims with their typed values, or with the reasons why they have none."""
+    return _checked(claims, claim_rules(stored=True), {
+        "claim_id": F.col("claim_id"), "facility_id": F.col("facility_id"), "claim_month": F.col("claim_month"),
+        "claimed_children": read_whole_number("claimed_children"),
+        "claim_amount": read_money("claim_amount", 2, 12),
+        "submitted_date": parse_mixed_date("submitted_date"),
+        "claim_status": F.col("claim_status"), "_source_file": F.col("_source_file"), "_loaded_at": F.col("_loaded_at")})
+
+
+def check_enrollment(enrollment: DataFrame) -> DataFrame:
+    """Raw enrollment with its typed values, or with the reasons why it has none."""
+    return _checked(enrollment, enrollment_rules(), {
+        "enrollment_id": F.col("enrollment_id"), "facility_id": F.col("facility_id"),
+        "enrollment_month": F.col("enrollment_month"), "age_band": F.col("age_band"),
+        "enrolled_count": read_whole_number("enrolled_count"), "subsidized_count": read_whole_number("subsidized_count"),
+        "record_created": parse_mixed_date("record_created"),
+        "_source_file": F.col("_source_file"), "_loaded_at": F.col("_loaded_at")})
+
+
+def typed_rows(checked: DataFrame) -> DataFrame:
+    """The rows that passed."""
+    return checked.where("outcome = 'typed'").drop("outcome", "raw", "reasons")
+
+
+def failed_rows(checked: DataFrame) -> DataFrame:
+    """The rows that failed, as they came, with every broken rule."""
+    return checked.where("outcome = 'failed'").select("raw.*", "reasons")

@@ -24,22 +24,26 @@ def validate_claim_types(spark: SparkSession, tables_dir: str, required: bool =
     return validation.failing_claims(Tables(spark, tables_dir).subsidy_claims, required)
 
 
+def store_by_outcome(checked: DataFrame, path: str) -> DataFrame:
+    """Write typed and failing rows in one pass over the raw table, each outcome in its own folder.
+
+    ``outcome=typed`` is the typed table and ``outcome=failed`` its quarantine; a reader of one doesn't
+    touch the other.
+    """
+    checked.write.partitionBy("outcome").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
+
+
 def typed_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed claims; failing rows go to a quarantine table with their reasons."""
-    store = TableStore(spark, new_run_dir(spark, "typed-claims"))
-    ok, failed = validation.typed_claims(Tables(spark, tables_dir).subsidy_claims)
-    store.replace("claims_typed", ok)
-    store.replace("claims_type_quarantine", failed)
-    return store.read("claims_typed")
+    """Typed claims; failing rows are quarantined beside them with their reasons."""
+    checked = validation.check_claims(Tables(spark, tables_dir).subsidy_claims)
+    return validation.typed_rows(store_by_outcome(checked, new_run_dir(spark, "typed-claims")))
 
 
 def typed_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed enrollment; failing rows go to a quarantine table with their reasons."""
-    store = TableStore(spark, new_run_dir(spark, "typed-enrollment"))
-    ok, failed = validation.typed_enrollment(Tables(spark, tables_dir).enrollment)
-    store.replace("enrollment_typed", ok)
-    store.replace("enrollment_type_quarantine", failed)
-    return store.read("enrollment_typed")
+    """Typed enrollment; failing rows are quarantined beside it with their reasons."""
+    checked = validation.check_enrollment(Tables(spark, tables_dir).enrollment)
+    return validation.typed_rows(store_by_outcome(checked, new_run_dir(spark, "typed-enrollment")))
 
 
 # -- table history -------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimscope.functions import is_month_key, read_whole_number
 from claimscope.functions.csv import csv_fields
 from claimscope.operators.audit import excess_value
-from claimscope.operators.validation import typed_claims
+from claimscope.operators.validation import check_claims, failed_rows, typed_rows
 
 
 def test_long_quoted_field_is_parsed(spark):
@@ -37,5 +37,6 @@ def test_amount_too_large_for_its_type_is_held_back(spark):
                "claim_status", "_source_file")
     claims = spark.createDataFrame([("C1", "F1", "2025-01", "3", "99999999999.00", "2025-02-01", "Approved", "f.csv")],
                                    list(columns)).withColumn("_loaded_at", F.current_timestamp())
-    ok, failed = typed_claims(claims)
-    assert ok.count() == 0 and failed.first()["reasons"] == ["BAD_AMOUNT"]
+    checked = check_claims(claims)
+    ok, failed = typed_rows(checked), failed_rows(checked)
+    assert ok.count() == 0 and failed.first()["reasons"] == ["AMOUNT_TOO_LARGE"]
