@@ -148,35 +148,28 @@ def breach_histogram(breaches: DataFrame) -> DataFrame:
 def threshold_gap(histogram: DataFrame) -> DataFrame:
     """The widest empty range of breach-month counts, smallest lower end on a tie.
 
-    Works on the histogram, which has one row per distinct count and so is
-    bounded by the number of months, and returns one row. ``has_gap`` is false
+    The histogram has one row per distinct count, so it is bounded by the number of months and fits one
+    array; each of its neighbours is looked at there, and the claims are read once. ``has_gap`` is false
     and the rest NULL when no two neighbouring counts are two or more apart.
     """
-    per_value = histogram.select("months_in_breach", "num_operators")
-    # One row per distinct count: an ordered window over it is small by construction.
-    pairs = (per_value
-             .withColumn("next_value", F.lead("months_in_breach").over(
-                 Window.orderBy("months_in_breach")))
-             .where(F.col("next_value") - F.col("months_in_breach") >= 2))
-    widest = pairs.agg(F.min_by(
-        F.struct(F.col("months_in_breach").alias("a"), F.col("next_value").alias("b")),
-        F.struct((F.col("months_in_breach") - F.col("next_value")).alias("neg_width"),
-                 F.col("months_in_breach").alias("low"))).alias("g"))
-    a = widest.select(F.col("g.a")).scalar()
-    b = widest.select(F.col("g.b")).scalar()
-    n = F.col("num_operators")
-    return per_value.agg(
-        F.sum(F.when(F.col("months_in_breach") <= a, n)).alias("below"),
-        F.sum(F.when(F.col("months_in_breach") >= b, n)).alias("above"),
-    ).select(
-        a.isNotNull().alias("has_gap"),
+    counts = histogram.agg(F.array_sort(F.collect_list(F.struct("months_in_breach", "num_operators"))).alias("h"))
+    gaps = F.transform(F.sequence(F.lit(1), F.size("h") - 1), lambda i: F.struct(
+        (F.element_at("h", i + 1)["months_in_breach"] - F.element_at("h", i)["months_in_breach"]).alias("width"),
+        (-F.element_at("h", i)["months_in_breach"]).alias("low")))
+    widest = F.when(F.size("h") > 1, F.array_max(F.filter(gaps, lambda g: g["width"] >= 2)))
+
+    def operators(side) -> Column:
+        return F.aggregate(F.filter("h", side), F.lit(0).cast("bigint"), lambda n, x: n + x["num_operators"])
+
+    a, b = -F.col("g.low"), F.col("g.width") - F.col("g.low")
+    return counts.withColumn("g", widest).select(
+        F.col("g").isNotNull().alias("has_gap"),
         a.cast("bigint").alias("below_max"),
         (a + 1).cast("bigint").alias("gap_from"),
         (b - 1).cast("bigint").alias("gap_to"),
         b.cast("bigint").alias("above_min"),
-        F.col("below").cast("bigint").alias("operators_below"),
-        F.col("above").cast("bigint").alias("operators_above"),
-    )
+        F.when(F.col("g").isNotNull(), operators(lambda x: x["months_in_breach"] <= a)).alias("operators_below"),
+        F.when(F.col("g").isNotNull(), operators(lambda x: x["months_in_breach"] >= b)).alias("operators_above"))
 
 
 def persistent_breaches(breaches: DataFrame, min_periods: int = 3) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from claimscope.functions import is_month_key
 from claimscope.operators import audit, dimensional, licence_reports, loading
+from claimscope.plans import report_views
 from claimscope.plans.loading import landing, load_files, open_store
-from claimscope.sources import TableStore, Tables, new_run_dir
+from claimscope.sources import TableStore, Tables, new_run_dir, table_path
 
 
 @dataclass
@@ -232,20 +233,20 @@ def limit_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licence_reports.limit_in_force(_usage(spark, tables_dir))
 
 
-def _publish(df: DataFrame, view: str) -> DataFrame:
-    """Publish a report as a view that computes it from the source tables on each read."""
-    df.createOrReplaceTempView(view)
-    return df
+def _published(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
+    return report_views.publish(spark, report, {
+        name: f"parquet.`{table_path(tables_dir, name)}`"
+        for name in ("subsidy_claims", "facilities", "operators", "operator_changes")})
 
 
 def capacity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Persistent breaches against the limit in force; also published as view ``capacity_audit``."""
-    return _publish(licence_reports.capacity_audit(_usage(spark, tables_dir)), "capacity_audit")
+    """Persistent breaches against the limit in force; the view ``capacity_audit`` stays current."""
+    return _published(spark, tables_dir, "capacity_audit")
 
 
 def funding_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approved funding by cleaned region; also published as view ``funding_by_region``."""
-    return _publish(licence_reports.funding_by_region(_usage(spark, tables_dir)), "funding_by_region")
+    """Approved funding by cleaned region; the view ``funding_by_region`` stays current."""
+    return _published(spark, tables_dir, "funding_by_region")
 
 
 def expired_licence_claims(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from claimscope.operators import audit, profiling
+from claimscope.plans import audit_jobs
 from claimscope.sources import RAW_COLUMNS
 
 LOADED = dt.datetime(2025, 1, 1)
@@ -143,3 +144,13 @@ def test_corroboration_grades(spark, tables):
               for r in audit.corroboration_grades(suspects, inspections).collect()}
     assert grades == {"OP6": (2, 2, "strong"), "OP5": (1, 1, "good"), "OP4": (1, 0, "none"),
                       "OP2": (0, 0, "none")}
+
+
+def test_threshold_gap_reads_the_claims_once(spark, sf_small):
+    plan = audit_jobs.breach_threshold_gap(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [claim_id") == 1
+
+
+def test_no_breaches_have_no_gap(spark):
+    empty = spark.createDataFrame([], "months_in_breach long, num_operators long")
+    assert [tuple(r) for r in audit.threshold_gap(empty).collect()] == [(False,) + (None,) * 6]
