@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from html import unescape
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 # What a browser never shows as text.
 HIDDEN = "script|style|noscript|template|iframe|svg|textarea|object"
@@ -25,8 +27,31 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
                 "th": {"td", "th"}, "option": {"option"}}
 
 
+class Path:
+    """An element and, by link, those around it, so that a page takes memory for each element once.
+
+    ``element`` holds its name, classes, id and role.
+    """
+
+    __slots__ = ("around", "element", "_known")
+
+    def __init__(self, around: Path | None, element: tuple[str, ...]):
+        self.around, self.element, self._known = around, element, {}
+
+    def fold(self, step: Callable[[Any, tuple[str, ...]], Any]) -> Any:
+        """Apply ``step`` to None and each element from the outermost on; every element is passed once a page."""
+        fresh, at = [], self
+        while at is not None and step not in at._known:
+            fresh.append(at)
+            at = at.around
+        value = at._known[step] if at is not None else None
+        for path in reversed(fresh):
+            value = path._known[step] = step(value, path.element)
+        return value
+
+
 class Block(NamedTuple):
-    path: tuple[tuple[str, ...], ...]  # of the elements around it, outermost first: each one's name, classes, id and role
+    path: Path | None  # of the elements around it; None for text outside any
     text: str
     linked: int  # characters inside links
 
@@ -37,14 +62,15 @@ def blocks(html: str) -> list[Block]:
     Unclosed and stray tags are allowed. Inline elements and line breaks do not end a block.
     """
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, Path | None]] = []  # open elements; inline ones have the path of what is around them
+    open_: Counter[str] = Counter()
     parts: list[str] = []
     linked, at = 0, 0
 
     def flush() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            found.append(Block(tuple((tag, *names) for tag, names in stack if tag not in INLINE), text, linked))
+            found.append(Block(stack[-1][1] if stack else None, text, linked))
         parts.clear()
         linked = 0
 
@@ -52,9 +78,14 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         if text:
             parts.append(unescape(text) if "&" in text else text)
-            if any(tag == "a" for tag, _ in stack):
+            if open_["a"]:
                 linked += len(text)
 
+    def close() -> str:
+        tag = stack.pop()[0]
+        open_[tag] -= 1
+        return tag
+
     for token in _TOKEN.finditer(html):
         read(html[at:token.start()])
         at = token.end()
@@ -65,18 +96,21 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if token["close"]:
-            if any(name == tag for name, _ in stack):
-                while stack.pop()[0] != tag:
+            if open_[tag]:
+                while close() != tag:
                     pass
         elif tag not in EMPTY and not token["attributes"].endswith("/"):
+            path = stack[-1][1] if stack else None
             if tag not in INLINE:
-                while stack and (stack[-1][0] in INLINE and any(t == "p" for t, _ in stack) or stack[-1][0] == "p"
+                while stack and (stack[-1][0] in INLINE and open_["p"] or stack[-1][0] == "p"
                                  or stack[-1][0] in SELF_CLOSING.get(tag, ())):
-                    stack.pop()
-            # Classes of the whole page tell nothing about one block.
-            names = () if tag in ("html", "body") else tuple(
-                name for m in _NAMES.findall(token["attributes"]) for name in "".join(m).lower().split())
-            stack.append((tag, names))
+                    close()
+                # Classes of the whole page tell nothing about one block.
+                names = () if tag in ("html", "body") else tuple(
+                    name for m in _NAMES.findall(token["attributes"]) for name in "".join(m).lower().split())
+                path = Path(stack[-1][1] if stack else None, (tag, *names))
+            stack.append((tag, path))
+            open_[tag] += 1
     read(html[at:])
     flush()
     return found

@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.llm.blocks import text_blocks
-from claimscope.llm.html_blocks import Block, blocks
+from claimscope.llm.html_blocks import Block, Path, blocks
 from claimscope.llm.tasks import map_batches
 
 SAMPLE_PAGES = 300  # pages that the labeller is trained on, at most
 TRAIN_BLOCKS = 80  # a longer page is trained on in parts of this many blocks
 PATH_SLOTS, WORD_SLOTS, HIDDEN_UNITS = 128, 64, 16
-BATCH_PAGES = 64
+BATCH_BLOCKS = 4096  # blocks scored side by side, padding included, or one longer page
 
 # Words in element names, classes, ids and roles that mark main text, and those that mark anything else.
 MAIN = frozenset("article main content post entry story articlebody".split())
@@ -64,14 +64,20 @@ def name_words(name: str) -> tuple[str, ...]:
 
 
 @lru_cache(1 << 12)
-def _path_slots(path: tuple[tuple[str, ...], ...]) -> list[int]:
-    return [_slot(word, PATH_SLOTS) for word in {w for element in path for name in element for w in name_words(name)}]
+def _element_slots(element: tuple[str, ...]) -> frozenset[int]:
+    return frozenset(_slot(word, PATH_SLOTS) for name in element for word in name_words(name))
+
+
+def _path_slots(around: frozenset[int] | None, element: tuple[str, ...]) -> frozenset[int]:
+    own = _element_slots(element)
+    return own if around is None else around if own <= around else around | own
 
 
 def vector(block: Block) -> np.ndarray:
     """A block's input to the labeller."""
     out = np.zeros(PATH_SLOTS + WORD_SLOTS + 3, np.float32)
-    out[_path_slots(block.path)] = 1
+    if block.path:
+        out[list(block.path.fold(_path_slots))] = 1
     words = block.text.split()
     counts = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS)
     out[PATH_SLOTS:-3] = np.sqrt(counts / max(1, len(words)))
@@ -79,22 +85,24 @@ def vector(block: Block) -> np.ndarray:
     return out
 
 
+def _mark(around: str | None, element: tuple[str, ...]) -> str | None:
+    tag, *names = element
+    if around == "never" or tag != "form" and tag in ASIDE or not ASIDE.isdisjoint(names):  # some pages are one form
+        return "never"
+    words = {w for name in (tag, *names) for w in name_words(name)}
+    if tag != "main" and words & ASIDE:
+        return "aside"
+    return "main" if words & MAIN else around
+
+
 def marked(block: Block) -> bool | None:
     """Whether the page marks the block as main text; None where it marks nothing.
 
     The innermost element that marks anything decides, as layouts name the parts they hold: an article may stand in a
     ``content-sidebar-wrap``. But all of an element named by such a word alone, as ``aside`` or ``sidebar``, is that part.
     """
-    label = None
-    for tag, *names in block.path:
-        if tag != "form" and tag in ASIDE or not ASIDE.isdisjoint(names):  # some pages are one form
-            return False
-        words = {w for name in (tag, *names) for w in name_words(name)}
-        if tag != "main" and words & ASIDE:
-            label = False
-        elif words & MAIN:
-            label = True
-    return label
+    mark = block.path.fold(_mark) if block.path else None
+    return None if mark is None else mark == "main"
 
 
 class Labeller:
@@ -112,8 +120,8 @@ class Labeller:
                         f"{way}_bias": np.repeat([0.0, 1.0, 0.0, 0.0], units)}
         return cls({k: v.astype(np.float32) for k, v in weights.items()})
 
-    def _run(self, way: str, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each block of (blocks, pages, inputs), and what the gradient needs."""
+    def _run(self, way: str, x: np.ndarray, there: np.ndarray, learning: bool = True) -> tuple[np.ndarray, list]:
+        """States after each block of (blocks, pages, inputs), and what the gradient needs if ``learning``."""
         w, steps = self.weights, []
         given, units = x @ w[f"{way}_in"] + w[f"{way}_bias"], w[f"{way}_own"].shape[0]
         h = c = np.zeros((x.shape[1], units), np.float32)
@@ -123,15 +131,17 @@ class Labeller:
             gates = 1 / (1 + np.exp(-z[:, :3 * units]))
             enter, keep, show, new = *np.split(gates, 3, 1), np.tanh(z[:, 3 * units:])
             cell = keep * c + enter * new
-            steps.append((t, h, c, enter, keep, show, new, np.tanh(cell)))
+            shown = np.tanh(cell)
+            if learning:
+                steps.append((t, h, c, enter, keep, show, new, shown))
             m = there[t][:, None]
-            h, c = m * show * steps[-1][-1] + (1 - m) * h, m * cell + (1 - m) * c
+            h, c = m * show * shown + (1 - m) * h, m * cell + (1 - m) * c
             states[t] = h
         return states, steps
 
     def scores(self, x: np.ndarray, there: np.ndarray) -> np.ndarray:
         """Score of every block; above 0 is main text."""
-        states = np.concatenate([self._run(way, x, there)[0] for way in ("on", "back")], 2)
+        states = np.concatenate([self._run(way, x, there, learning=False)[0] for way in ("on", "back")], 2)
         return states @ self.weights["out"] + self.weights["bias"]
 
     def gradient(self, x: np.ndarray, there: np.ndarray, y: np.ndarray, known: np.ndarray) -> dict[str, np.ndarray]:
@@ -176,10 +186,10 @@ def _rebuilt(page: list[tuple[Block, bool]], rng: np.random.Generator, spare: li
             for _ in range(rng.integers(1, 6)):
                 words = pick(spare).split()
                 few = " ".join(words[:rng.integers(1, 60 if "comment" in " ".join(path) else 12)])
-                found.append((Block((path,), few, len(few) * int("li" in path and "comments" not in path)), False))
+                found.append((Block(Path(None, path), few, len(few) * int("li" in path and "comments" not in path)), False))
         return found
     path = pick(MAIN_PATHS)
-    main = [(Block((("html", "body", *path), b.path[-1]), b.text, b.linked), True) for b, y in page if y]
+    main = [(Block(Path(Path(None, ("html", "body", *path)), b.path.element), b.text, b.linked), True) for b, y in page if y]
     return [*around(BEFORE_PATHS), *main, *around(AFTER_PATHS)]
 
 
@@ -190,7 +200,7 @@ def train(pages: list[str], steps: int = 300, batch: int = 24, rate: float = 0.0
     labelled = [page for page in labelled if page]
     spare = [b.text for page in labelled for b, _ in page] or ["menu"]
     if not any(y for page in labelled for _, y in page):  # nothing marked: learn from the layouts alone
-        labelled += [[(Block((("html", "body", "article", "p"),), text, 0), True)] for text in spare]
+        labelled += [[(Block(Path(None, ("html", "body", "article", "p")), text, 0), True)] for text in spare]
     cases = []
     for page in [*labelled, *(_rebuilt(page, rng, spare) for page in labelled)]:
         for a in range(0, len(page), TRAIN_BLOCKS):
@@ -218,9 +228,18 @@ def main_texts(model: Labeller, pages: list[list[Block]]) -> list[str]:
     """The main text of each page, one line for each block."""
     out = [""] * len(pages)
     order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
-    for a in range(0, len(order), BATCH_PAGES):
-        some = order[a:a + BATCH_PAGES]
-        scores = model.scores(*padded([np.array([vector(b) for b in pages[i]]) for i in some]))
+    while order:
+        some = [order.pop()]  # the longest page left, then others as long as the padded blocks stay few
+        longest = len(pages[some[0]])
+        while order and longest * (len(some) + 1) <= BATCH_BLOCKS:
+            some.append(order.pop())
+        x = np.zeros((longest, len(some), PATH_SLOTS + WORD_SLOTS + 3), np.float32)
+        there = np.zeros((longest, len(some)), np.float32)
+        for k, i in enumerate(some):
+            there[:len(pages[i]), k] = 1
+            for t, block in enumerate(pages[i]):
+                x[t, k] = vector(block)
+        scores = model.scores(x, there)
         for k, i in enumerate(some):
             out[i] = "\n".join(b.text for b, score in zip(pages[i], scores[:, k]) if score > 0)
     return out

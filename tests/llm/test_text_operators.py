@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -230,3 +231,17 @@ def test_patterned_words_have_different_fingerprints():
     assert a != b
     again = Fingerprints(np.concatenate([flat[:3], flat])).spans(np.array([3]), np.array([4099]))
     assert again[0] == a
+
+
+def test_messy_pages_stay_small():
+    """Thousands of unclosed elements share their paths, and a long table is no measure for the pages beside it."""
+    deep = blocks("<div class='a'>x " * 20_000)
+    assert len(deep) == 20_000 and deep[-1].path.around is deep[-2].path
+    rows = blocks("<table>" + "<tr><td>a</td><td>b</td></tr>" * 5_000 + "</table>")
+    model = main_text.Labeller.fresh(np.random.default_rng(0))
+    tracemalloc.start()
+    together = main_text.main_texts(model, [rows, deep] + [blocks("<p>hi there</p>")] * 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert together[2:] == main_text.main_texts(model, [blocks("<p>hi there</p>")]) * 60
