@@ -22,14 +22,17 @@ ACCOUNT_TRIGGERS = ((60, "NOTIFY"), (85, "NOTIFY"), (100, "SUSPEND"), (105, "SUS
 
 def usage_cost(log: DataFrame, now: dt.datetime | str, days: int = 7,
                rate: float = 4.0) -> DataFrame:
-    """Credits per warehouse over the ``days`` before ``now``, and their cost at ``rate``."""
+    """Credits per warehouse over the ``days`` before ``now``, and their cost at ``rate``.
+
+    Credits are added as decimals, so a sum that ends in an exact half is always rounded up.
+    """
     end = timestamp_literal(now)
     start = F.timestamp_add("DAY", F.lit(-days), end)
     window = log.where((F.col("start_time") >= start) & (F.col("start_time") < end))
-    total = F.sum("credits_used")
+    total = F.sum(F.col("credits_used").cast("decimal(28,9)")).cast("decimal(28,9)")
     return (window.groupBy("warehouse_name")
-            .agg(F.round(total, 4).alias("credits_used"),
-                 F.round(total * F.lit(rate), 2).alias("approx_cost"))
+            .agg(F.round(total, 4).cast("double").alias("credits_used"),
+                 F.round(total * F.lit(rate).cast("decimal(10,4)"), 2).cast("double").alias("approx_cost"))
             .orderBy(F.desc("credits_used"), "warehouse_name"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from claimscope.functions import is_month_key, read_whole_number
 from claimscope.functions.csv import csv_fields
 from claimscope.operators.audit import excess_value
+from claimscope.operators.usage import usage_cost
 from claimscope.operators.validation import check_claims, failed_rows, typed_rows
 
 
@@ -40,3 +42,10 @@ def test_amount_too_large_for_its_type_is_held_back(spark):
     checked = check_claims(claims)
     ok, failed = typed_rows(checked), failed_rows(checked)
     assert ok.count() == 0 and failed.first()["reasons"] == ["AMOUNT_TOO_LARGE"]
+
+
+def test_credits_that_end_in_a_half_are_rounded_up(spark):
+    """Made-up credits that add up to 0.30005."""
+    rows = [("W", dt.datetime(2025, 12, 31, h), c) for h, c in enumerate((0.1, 0.2, 0.00005))]
+    log = spark.createDataFrame(rows, "warehouse_name string, start_time timestamp_ntz, credits_used double")
+    assert tuple(usage_cost(log, dt.datetime(2026, 1, 1), rate=5.0).first()) == ("W", 0.3001, 1.5)
