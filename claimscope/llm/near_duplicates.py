@@ -10,8 +10,9 @@ the similarity limit, about 5 in a million share none.
 2. Each bucket proposes a star: one member, drawn by hash, with each other member. Pairs grow with
    the bucket's size, not its square. A pair becomes a link where the full sets overlap enough.
 3. Linked classes form components. A bucket whose members still lie in several components may hold
-   links that its star missed; there, members outside the main component are compared with all
-   others, in blocks of bounded size, and only links come out.
+   links that its star missed. Its members are joined on their rarest shingles: sets that overlap
+   enough share one of the first few, in an order that is the same for all. Text that very many
+   documents share comes last in that order, so it brings no pairs together unless it is most of both.
 
 Texts without words have an empty set and are linked with nothing. A null text is empty. Rows that
 share a ``doc_id`` count as linked; ids should be unique. Rows with a null id take part, and keep a
@@ -37,7 +38,7 @@ SHINGLE = 5
 SIMILARITY_PERCENT = 75
 BINS = 128
 BAND = 4
-BLOCK_ROWS = 1000
+SLOTS = 1 << 16  # counters for how common shingles are; shingles that share one count as equally common
 
 WORD_BYTES = np.array([b != 0x20 and not 9 <= b <= 13 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -118,53 +119,66 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compare_block(group: pa.Table) -> pa.Table:
-    """Links between the outliers of a bucket and its members in other components."""
-    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"].combine_chunks()]
-    node, component = group["node"].to_numpy(), group["component"].to_numpy()
-    outlier = group["outlier"].to_numpy(zero_copy_only=False)
-    own, others = np.flatnonzero(outlier), np.flatnonzero(~outlier)
-    links = set()
-    if len(own) and len(others):
-        sizes = np.array([len(sets[i]) for i in own])
-        hashes, owner = np.concatenate([sets[i] for i in own]), np.repeat(np.arange(len(own)), sizes)
-        order = np.argsort(hashes, kind="stable")
-        hashes, owner = hashes[order], owner[order]
-        for m in others:
-            low, high = np.searchsorted(hashes, sets[m], "left"), np.searchsorted(hashes, sets[m], "right")
-            n = high - low
-            at = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-            shared = np.bincount(owner[at], minlength=len(own))
-            for k in np.flatnonzero(similar(shared, sizes, len(sets[m])) & (component[own] != component[m])):
-                links.add((int(component[own[k]]), int(component[m])))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-
-def _missed(members: DataFrame, found: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Columns ``a`` and ``b`` of the node pairs (a, b) whose full sets overlap enough."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b")
+                       .select(F.col(a).alias("a"), F.col(b).alias("b"), "a_set", "b_set"), _confirm, "a long, b long")
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for shingles in batch.column(0):
+            counts += np.bincount((np.frombuffer(shingles.as_buffer(), np.uint64) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    slot = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], names=["slot", "n"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, rarest first: one more than may be missing from a near duplicate."""
+    n = len(shingles) * (100 - SIMILARITY_PERCENT) // 100 + 1
+    return shingles[np.lexsort((shingles, counts[(shingles % np.uint64(SLOTS)).astype(np.int64)]))[:n]]
+
+
+def _missed(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that meet in a bucket, as pairs of components."""
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("bucket", "component").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"))
-    mixed = (parts.groupBy("bucket").agg(F.sum("n").alias("rows"), F.max("n").alias("most"), F.sum("who").alias("who"),
-                                         F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component")).alias("main"))
-             .where("components > 1 and rows > 2")  # the star has tested both of two
-             .groupBy("who", "rows").agg(F.min(F.struct("bucket", "most", "main")).alias("b"))  # the same members, once
-             .select("b.bucket", F.col("b.main.component").alias("main"),
-                     F.ceil((F.col("rows") - F.col("b.most")) / block_rows).cast("int").alias("outlier_blocks"),
-                     F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks")))
-    rows = placed.join(mixed, "bucket")
-    blocks = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    deal = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    outliers = rows.where("component <> main").select(
-        "bucket", "node", "component", F.lit(True).alias("outlier"), deal("outlier_blocks").alias("i"),
-        F.explode(blocks("blocks")).alias("j"))
-    others = rows.select("bucket", "node", "component", F.lit(False).alias("outlier"),
-                         F.explode(blocks("outlier_blocks")).alias("i"), deal("blocks").alias("j"))
-    return (outliers.unionByName(others).join(sets, "node")
-            .groupBy("bucket", "i", "j").applyInArrow(_compare_block, "a long, b long"))
-
-
-def near_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    mixed = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high and n > 2"))  # the star has tested both of two
+    open_ = placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct().join(sets, "node").checkpoint()
+    counts = np.zeros(SLOTS, np.int64)
+    for slot, n in map_batches(open_.select("shingles"), _count_slots, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+        counts[slot] = n
+    shared_counts = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            full = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(2)]
+            first = [rarest(s, shared_counts.value) for s in full]
+            rows = np.repeat(np.arange(len(first)), [len(f) for f in first])
+            place = np.concatenate([np.arange(len(f)) for f in first] or [rows])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                 pa.array(np.array([len(s) for s in full], np.int64)[rows]), pa.array(place),
+                 pa.array(np.concatenate(first or [np.zeros(0, np.uint64)]).view(np.int64))],
+                names=["node", "component", "size", "place", "shingle"])
+
+    first = map_batches(open_.select("node", "component", "shingles"), first_shingles,
+                        "node long, component long, size long, place long, shingle long").checkpoint()
+    # Of two near duplicates, the smaller shares one of its still fewer rarest shingles.
+    fewer = F.floor(F.col("size") * (100 - SIMILARITY_PERCENT) / (100 + SIMILARITY_PERCENT))
+    x, y = first.where(F.col("place") <= fewer).alias("x"), first.alias("y")
+    size, other = F.col("x.size"), F.col("y.size")
+    left = F.least(size - F.col("x.place"), other - F.col("y.place"))  # most that they share from their first common shingle on
+    pairs = (x.join(y, "shingle").where("x.component <> y.component and (x.size, x.node) < (y.size, y.node)")
+             .where(similar(left, size, other))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("c"), F.col("y.component").alias("d"))
+             .distinct())
+    return _linked(pairs, open_, "c", "d")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
     """Return doc_id, n_shingles and component_id, the smallest id among linked documents, for every row.
 
     ``docs`` needs an integer ``doc_id`` and ``text``; other columns are ignored.
@@ -185,11 +199,8 @@ def near_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     wanted = members.select("node").distinct()
     sets = map_batches(docs.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), _sets,
                        "node long, shingles binary").checkpoint()
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    links = map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set"),
-                        _confirm, "a long, b long")
-    found = components(links)
-    more = components(_missed(members.select("node", "bucket"), found, sets, block_rows))
+    found = components(_linked(pairs, sets))
+    more = components(_missed(members.select("node", "bucket"), found, sets))
     final = (found.unionByName(more).select("node").distinct()
              .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .join(more.select(F.col("node").alias("component"), F.col("component").alias("lower")), "component", "left")

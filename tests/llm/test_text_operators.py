@@ -77,10 +77,29 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             for b, y in enumerate(sets):
                 if x and y and 100 * len(x & y) >= 75 * len(x | y):
                     label[a] = label[b] = min(label[a], label[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, block_rows=2).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_links_missed_by_stars_are_found(spark):
+    """One bucket of sets with much text in common: all links between its components, and no others, come out."""
+    draw, common = np.random.default_rng(5), np.arange(1, 61, dtype=np.uint64) * np.uint64(2**40 + 7)
+    sets = []
+    for i in range(40):
+        own = draw.integers(2**63, size=draw.integers(1, 40), dtype=np.uint64)
+        sets.append(np.unique(np.concatenate([common[:draw.integers(1, 61)], own])))
+        for _ in range(i % 3):  # near copies, more and less alike
+            sets.append(np.unique(np.concatenate([draw.permutation(sets[-1])[draw.integers(8):], own[:2] + np.uint64(1)])))
+    shared = lambda a, b: len(np.intersect1d(a, b))
+    want = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+            if 100 * shared(a, b) >= 75 * (len(a) + len(b) - shared(a, b))}
+    members = spark.createDataFrame([(i, 1) for i in range(len(sets))], "node long, bucket long")
+    table = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "node long, shingles binary")
+    alone = spark.createDataFrame([], "node long, component long")
+    got = [(max(r), min(r)) for r in near_duplicates._missed(members, alone, table).collect()]
+    assert len(want) > 20 and sorted(got) == sorted(want)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 1])
 def test_leaks_match_brute_force(spark, docs, texts, broadcast_bytes):
     items = [("b", passage(0, 30).upper()), ("b", passage(0, 12)), ("a", "Two; THREE"), (None, passage(3, 15)), ("c", None), ("d", "..")]
