@@ -39,6 +39,7 @@ SIMILARITY_PERCENT = 75
 BINS = 128
 BAND = 4
 SLOTS = 1 << 16  # counters for how common shingles are; shingles that share one count as equally common
+PARITIES = ("p0", "p1", "p2", "p3")
 
 WORD_BYTES = np.array([b != 0x20 and not 9 <= b <= 13 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -141,6 +142,15 @@ def rarest(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shingles[np.lexsort((shingles, counts[(shingles % np.uint64(SLOTS)).astype(np.int64)]))[:n]]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles fall on each of 256 bits, as four 64-bit values.
+
+    Two sets differ in at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % 256, minlength=256) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _missed(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that meet in a bucket, as pairs of components."""
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -161,18 +171,22 @@ def _missed(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
                  pa.array(np.array([len(s) for s in full], np.int64)[rows]), pa.array(place),
-                 pa.array(np.concatenate(first or [np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["node", "component", "size", "place", "shingle"])
+                 pa.array(np.concatenate(first or [np.zeros(0, np.uint64)]).view(np.int64)),
+                 *(pa.array(column[rows]) for column in np.array([parities(s) for s in full], np.int64).reshape(-1, 4).T)],
+                names=["node", "component", "size", "place", "shingle", *PARITIES])
 
     first = map_batches(open_.select("node", "component", "shingles"), first_shingles,
-                        "node long, component long, size long, place long, shingle long").checkpoint()
+                        "node long, component long, size long, place long, shingle long, "
+                        + ", ".join(f"{p} long" for p in PARITIES)).checkpoint()
     # Of two near duplicates, the smaller shares one of its still fewer rarest shingles.
     fewer = F.floor(F.col("size") * (100 - SIMILARITY_PERCENT) / (100 + SIMILARITY_PERCENT))
     x, y = first.where(F.col("place") <= fewer).alias("x"), first.alias("y")
     size, other = F.col("x.size"), F.col("y.size")
     left = F.least(size - F.col("x.place"), other - F.col("y.place"))  # most that they share from their first common shingle on
+    differ = sum(F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES)
+    most = F.least(left, (size + other - differ) / 2)
     pairs = (x.join(y, "shingle").where("x.component <> y.component and (x.size, x.node) < (y.size, y.node)")
-             .where(similar(left, size, other))
+             .where(similar(most, size, other))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("c"), F.col("y.component").alias("d"))
              .distinct())
     return _linked(pairs, open_, "c", "d")

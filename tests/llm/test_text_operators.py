@@ -98,6 +98,9 @@ def test_links_missed_by_stars_are_found(spark):
     alone = spark.createDataFrame([], "node long, component long")
     got = [(max(r), min(r)) for r in near_duplicates._missed(members, alone, table).collect()]
     assert len(want) > 20 and sorted(got) == sorted(want)
+    bits = [near_duplicates.parities(s).view(np.uint64) for s in sets]
+    assert all(sum(int(x).bit_count() for x in bits[i] ^ bits[j]) <= len(np.setxor1d(a, b))
+               for i, a in enumerate(sets) for j, b in enumerate(sets))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 1])
