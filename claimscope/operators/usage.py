@@ -95,3 +95,44 @@ def recent_activity(log: DataFrame, now: dt.datetime | str | None = None, hours:
                     "warehouse_size", "execution_status",
                     (F.col("total_elapsed_time") / 1000.0).alias("seconds"),
                     "bytes_scanned", "rows_produced"))
+
+
+def _micros(t: Column) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, whatever the session's zone."""
+    seconds = F.unix_date(F.to_date(t)) * F.lit(86400).cast("bigint") + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def statement_costs(metering: DataFrame, statements: DataFrame, rate: float = 4.0, preview: int = 60) -> DataFrame:
+    """Each warehouse's metered credits, charged to the statements that ran meanwhile, and what burned idle.
+
+    A metered span's credits are split by running time within it. Spans and statements are cut at full
+    hours and joined on warehouse and hour, so that none is compared with all others of its warehouse.
+    """
+    hour = 3_600_000_000
+    start, end = F.col("start"), F.col("end")
+
+    def by_hour(rows: DataFrame, prefix: str) -> DataFrame:
+        hours = F.explode(F.sequence(F.floor(start / hour), F.floor((end - 1) / hour)))
+        return rows.where(start < end).withColumn("hour", hours).withColumnsRenamed({"start": f"{prefix}_start", "end": f"{prefix}_end"})
+
+    spans = (metering.groupBy("warehouse_name", _micros(F.col("start_time")).alias("start"), _micros(F.col("end_time")).alias("end"))
+             .agg(F.sum("credits_used").alias("credits")))
+    began = _micros(F.col("start_time"))
+    ran = statements.select("warehouse_name", "query_id", F.left("query_text", F.lit(preview)).alias("query_preview"),
+                            began.alias("start"), (began + F.col("total_elapsed_time") * 1000).cast("bigint").alias("end"))
+    from_, to = F.greatest("s_start", "m_start", F.col("hour") * hour), F.least("s_end", "m_end", (F.col("hour") + 1) * hour)
+    pieces = (by_hour(ran, "s").join(by_hour(spans.drop("credits"), "m"), ["warehouse_name", "hour"])
+              .withColumn("running", to - from_).where("running > 0")
+              .select("warehouse_name", "query_id", "query_preview", F.col("m_start").alias("start"), F.col("m_end").alias("end"), "running"))
+    span = ["warehouse_name", "start", "end"]
+    metered = spans.join(pieces.groupBy(*span).agg(F.sum("running").alias("total")), span, "left")
+    charged = (pieces.join(metered.where("total is not null"), span)
+               .groupBy("warehouse_name", "query_id", "query_preview")
+               .agg((F.sum("running") / 1_000_000).alias("running_seconds"),
+                    F.sum(F.col("credits") * (F.col("running") / F.col("total"))).alias("credits")))
+    idle = (metered.where("total is null").groupBy("warehouse_name").agg(F.sum("credits").alias("credits"))
+            .select("warehouse_name", F.lit(None).cast("string").alias("query_id"), F.lit(None).cast("string").alias("query_preview"),
+                    F.lit(0.0).alias("running_seconds"), "credits"))
+    return (charged.unionByName(idle).withColumn("cost", F.col("credits") * float(rate))
+            .orderBy(F.desc("cost"), "warehouse_name", "query_id"))

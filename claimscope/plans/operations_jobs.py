@@ -119,3 +119,9 @@ def quota_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_query_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest 30 statements of the two hours before the last one started."""
     return usage.recent_activity(Tables(spark, tables_dir).query_log)
+
+
+def statement_costs(spark: SparkSession, tables_dir: str, rate: float = 4.0) -> DataFrame:
+    """Metered credits charged to the statements that ran meanwhile, and what burned idle."""
+    t = Tables(spark, tables_dir)
+    return usage.statement_costs(t.metering_log, t.query_log, rate)

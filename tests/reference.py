@@ -11,6 +11,7 @@ import duckdb
 
 from claimscope.plans import (
     audit_jobs,
+    investigation_jobs,
     loading_jobs,
     model_jobs,
     operations_jobs,
@@ -18,7 +19,7 @@ from claimscope.plans import (
 )
 from claimscope.plans.sql import reference_sql
 
-JOB_MODULES = (model_jobs, audit_jobs, profiling_jobs, loading_jobs, operations_jobs)
+JOB_MODULES = (model_jobs, audit_jobs, profiling_jobs, loading_jobs, operations_jobs, investigation_jobs)
 
 
 def job(name: str):

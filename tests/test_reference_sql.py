@@ -26,7 +26,8 @@ ORDERED = ["breach_summary", "persistent_breach_operators", "corroborate_inspect
            "duplicate_claim_rows", "list_landing_files", "recent_query_activity",
            "warehouse_usage_cost", "breach_histogram", "breach_streaks", "late_claims",
            "claim_status_mix", "inspection_follow_up", "audit_findings_summary",
-           "operator_verdicts", "audit_run_comparison", "expected_subsidy_gap"]
+           "operator_verdicts", "audit_run_comparison", "expected_subsidy_gap",
+           "audit_backtest", "audit_coverage", "double_billing_recovery"]
 
 
 @pytest.mark.parametrize("name", ORDERED)
