@@ -39,7 +39,7 @@ SIMILARITY_PERCENT = 75
 BINS = 128
 BAND = 4
 SLOTS = 1 << 16  # counters for how common shingles are; shingles that share one count as equally common
-PARITIES = ("p0", "p1", "p2", "p3")
+PARITIES = tuple(f"p{i}" for i in range(16))  # 64 bits each
 
 WORD_BYTES = np.array([b != 0x20 and not 9 <= b <= 13 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -143,11 +143,12 @@ def rarest(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of a set's shingles fall on each of 256 bits, as four 64-bit values.
+    """Whether an odd number of a set's shingles fall on each of 1,024 bits, as 64-bit values.
 
     Two sets differ in at least as many shingles as their parities do in bits.
     """
-    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % 256, minlength=256) % 2
+    bits = 64 * len(PARITIES)
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -172,7 +173,7 @@ def _missed(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
                 [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
                  pa.array(np.array([len(s) for s in full], np.int64)[rows]), pa.array(place),
                  pa.array(np.concatenate(first or [np.zeros(0, np.uint64)]).view(np.int64)),
-                 *(pa.array(column[rows]) for column in np.array([parities(s) for s in full], np.int64).reshape(-1, 4).T)],
+                 *(pa.array(column[rows]) for column in np.array([parities(s) for s in full], np.int64).reshape(-1, len(PARITIES)).T)],
                 names=["node", "component", "size", "place", "shingle", *PARITIES])
 
     first = map_batches(open_.select("node", "component", "shingles"), first_shingles,
