@@ -39,7 +39,7 @@ def landing_text_stream(spark: SparkSession, landing_dir: str, file_name: Column
 
 def ingest_stream(spark: SparkSession, landing_dir: str, listing: DataFrame, store: TableStore,
                   checkpoint: str, file_name: Column | None = None,
-                  max_files_per_trigger: int | None = 1,
+                  max_files_per_trigger: int | None = None,
                   targets: tuple[str, ...] = LOAD_TARGETS,
                   load_time: dt.datetime | None = None):
     """Start the ingest stream and process what has arrived (``availableNow``).
@@ -47,19 +47,24 @@ def ingest_stream(spark: SparkSession, landing_dir: str, listing: DataFrame, sto
     ``listing`` gives each file's ``target_table`` (and size and time, which key
     its load partition). A file that it lacks stops the stream before the batch
     counts as read, so the next start takes the file again. Valid lines are also kept in ``ingested_lines``.
-    Returns the finished ``StreamingQuery``.
+    All files that have arrived are loaded in one batch, as each batch has fixed costs of several seconds;
+    ``max_files_per_trigger`` makes batches smaller. Returns the finished ``StreamingQuery``.
     """
     text = landing_text_stream(spark, landing_dir, file_name, max_files_per_trigger)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        arrived = batch.select("file_path").distinct()
-        if unlisted := arrived.join(listing, "file_path", "left_anti").head():
-            raise ValueError(f"{unlisted.file_path} has arrived but isn't listed; list it and start again")
-        files = listing.join(arrived, "file_path", "left_semi")
-        loaded = load_files(store, files, number_lines(batch), load_time, targets=targets,
-                            batch_id=f"stream-{epoch_id}")
-        keyed = loaded.withColumn("load_key", F.sha2("file_path", 256))
-        store.append("ingested_lines", keyed, load_id_col="load_key")
+        # Kept, as every write below asks for the batch's files: else each would read all text again.
+        arrived = batch.select("file_path").distinct().persist()
+        try:
+            if unlisted := arrived.join(listing, "file_path", "left_anti").head():
+                raise ValueError(f"{unlisted.file_path} has arrived but isn't listed; list it and start again")
+            files = listing.join(arrived, "file_path", "left_semi")
+            loaded = load_files(store, files, number_lines(batch), load_time, targets=targets,
+                                batch_id=f"stream-{epoch_id}")
+            keyed = loaded.withColumn("load_key", F.sha2("file_path", 256))
+            store.append("ingested_lines", keyed, load_id_col="load_key")
+        finally:
+            arrived.unpersist()
 
     query = (text.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint)
