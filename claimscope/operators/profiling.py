@@ -43,13 +43,17 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def period_coverage(df: DataFrame, label: str, month: str, entity: str) -> DataFrame:
-    """First and last month (text order), distinct months and distinct entities."""
-    return df.agg(
+    """First and last month (text order), distinct months and distinct entities.
+
+    Each column is reduced to its distinct values first, which takes a hash table of those values. The
+    least and greatest text beside distinct counts would have every row sorted.
+    """
+    months = df.select(month).distinct().agg(
         F.min(month).alias("first_month"),
         F.max(month).alias("last_month"),
-        F.count_distinct(month).alias("distinct_months"),
-        F.count_distinct(entity).alias("facilities"),
-    ).select(F.lit(label).alias("tbl"), "*")
+        F.count(month).alias("distinct_months"))
+    entities = df.select(entity).distinct().agg(F.count(entity).alias("facilities"))
+    return months.crossJoin(entities).select(F.lit(label).alias("tbl"), "*")
 
 
 def value_frequencies(df: DataFrame, col: str, key: Column | None = None,
