@@ -28,10 +28,17 @@ def store_by_outcome(checked: DataFrame, path: str) -> DataFrame:
     """Write typed and failing rows in one pass over the raw table, each outcome in its own folder.
 
     ``outcome=typed`` is the typed table and ``outcome=failed`` its quarantine; a reader of one doesn't
-    touch the other.
+    touch the other. A task keeps a file open for each of the two, so rows are written as they come and
+    needn't be sorted by outcome.
     """
-    checked.write.partitionBy("outcome").parquet(path)
-    return checked.sparkSession.read.schema(checked.schema).parquet(path)
+    spark, writers = checked.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, 3)  # a task that reaches this number starts to sort
+    try:
+        checked.write.partitionBy("outcome").parquet(path)
+    finally:
+        spark.conf.set(writers, before)
+    return spark.read.schema(checked.schema).parquet(path)
 
 
 def typed_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
