@@ -361,7 +361,8 @@ def full_audit_run(spark: SparkSession, tables_dir: str, store_root: str | None
     model = build_model(spark, claims, t.operators, t.facilities, t.operator_changes, store,
                         facility_updates=updates)
     refresh_reports(spark, model, claims, t.operators, t.facilities, store).collect()
-    return audit.findings_summary(claims, t.facilities, t.operators, enrollment)
+    return audit.findings_summary(claims, t.facilities, t.operators, enrollment,
+                                  breaches=store.read("breach_summary"))
 
 
 def monthly_audit_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None,

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from claimscope.operators import dimensional, licence_reports, loading
+from claimscope.operators import audit, dimensional, licence_reports, loading
 from claimscope.plans import loading_jobs, model_jobs
 from claimscope.sources import TableStore, Tables
 
@@ -32,6 +32,16 @@ def test_full_audit_run_twice_on_one_store(spark, sf_medium, scratch):
         assert store.exists(report)
 
 
+def test_findings_of_the_audit_run_use_its_stored_breaches(spark, sf_medium, scratch):
+    findings = model_jobs.full_audit_run(spark, sf_medium, scratch, T)
+    store, t = TableStore(spark, scratch), Tables(spark, sf_medium)
+    anew = audit.findings_summary(store.read("subsidy_claims"), t.facilities, t.operators, store.read("enrollment"))
+    assert findings.collect() == anew.collect()
+    summed = "claimed_children"  # only the sums by month read this column
+    assert summed in anew._jdf.queryExecution().optimizedPlan().toString()
+    assert summed not in findings._jdf.queryExecution().executedPlan().toString()
+
+
 def test_monthly_refresh_equals_a_rebuild_and_repeats(spark, sf_medium, scratch):
     refreshed = model_jobs.monthly_audit_refresh(spark, sf_medium, scratch, T).collect()
     again = model_jobs.monthly_audit_refresh(spark, sf_medium, scratch, T).collect()
